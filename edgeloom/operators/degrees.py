@@ -12,6 +12,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from edgeloom.operators.ordering import exact_quantiles
+
 DEGREE_COLUMNS = ("in_degree", "out_degree")
 
 
@@ -134,29 +136,31 @@ def degree_totals(degrees: DataFrame) -> DataFrame:
     )
 
 
-def degree_summary(degrees: DataFrame, columns=("id",) + DEGREE_COLUMNS) -> DataFrame:
-    """Per column: count, mean, sample std, min, exact interpolated quartiles, max.
+def degree_summary(degrees: DataFrame, columns=("id",) + DEGREE_COLUMNS,
+                   work_dir: str | None = None) -> DataFrame:
+    """Per column: count, mean, sample std (null below two rows), min, quartiles, max.
 
-    ``percentile`` (exact, linear interpolation at ``(n - 1) q``) matches the usual
-    ``describe`` convention; approximate quartiles would not.
+    Quartiles are exact with linear interpolation at ``(n - 1) q``, computed from global
+    positions rather than a per-group buffer, so a column of a billion distinct ids needs no
+    single task to hold it.
     """
     long = degrees.unpivot([], list(columns), "metric", "value").withColumn(
         "value", F.col("value").cast("double")
     )
-    stats = long.groupBy("metric").agg(
+    moments = long.groupBy("metric").agg(
         F.count("value").cast("bigint").alias("count"),
         F.avg("value").alias("mean"),
         F.stddev_samp("value").alias("std"),
         F.min("value").alias("min"),
-        F.percentile("value", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("_q"),
         F.max("value").alias("max"),
     )
-    return stats.select(
+    quartiles = exact_quantiles(long, "metric", "value", [0.25, 0.5, 0.75], work_dir=work_dir)
+    wide = quartiles.groupBy("metric").pivot("q", [0.25, 0.5, 0.75]).agg(F.first("quantile"))
+    wide = wide.toDF("metric", "p25", "p50", "p75")
+    return moments.join(wide, "metric", "left").select(
         "metric", "count", "mean",
         F.when(F.col("count") >= 2, F.col("std")).alias("std"),
-        "min",
-        F.col("_q")[0].alias("p25"), F.col("_q")[1].alias("p50"), F.col("_q")[2].alias("p75"),
-        "max",
+        "min", "p25", "p50", "p75", "max",
     )
 
 
