@@ -16,7 +16,7 @@ from edgeloom.storage import new_work_dir, write_table
 
 def with_positions(
     df: DataFrame,
-    order_by: list[Column],
+    order_by: list[Column | str],
     weight: Column | None = None,
     work_dir: str | None = None,
     name: str = "position",
@@ -25,9 +25,11 @@ def with_positions(
 
     With ``weight`` a row stands for that many units (a value with its count), so the next
     row's position is this one's plus its weight. Ties in ``order_by`` are broken
-    arbitrarily; pass a unique key last when that matters.
+    arbitrarily; pass a unique key last when that matters. ``order_by`` holds column names or
+    unbound ``F.col`` expressions, since the rows are re-read from the written table.
     """
     spark = df.sparkSession
+    order_by = [F.col(c) if isinstance(c, str) else c for c in order_by]
     work_dir = work_dir or new_work_dir(spark, "positions")
     w = (weight if weight is not None else F.lit(1)).cast("bigint")
     tagged = (
