@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from edgeloom.operators import paths
+from edgeloom.operators.centrality import betweenness
 from edgeloom.operators.components import connected_components
 from edgeloom.operators.events import apply_events, clean_events, snapshot_pairs
 from edgeloom.operators.reach import hop_search
@@ -148,3 +149,8 @@ def paths_after_events(spark: SparkSession, root: str, out_dir: str | None = Non
     distances.write.mode("overwrite").parquet(f"{out_dir}/distances")
     return spark.read.parquet(f"{out_dir}/distances")
 
+
+
+def betweenness_centrality(spark: SparkSession, root: str) -> DataFrame:
+    """How often each account below the bound lies inside shortest paths between others."""
+    return betweenness(path_edges(spark, root))

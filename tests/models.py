@@ -78,3 +78,36 @@ def strong_components(edges):
         group = [u for u in verts if u == v or ((u, v) in reach and (v, u) in reach)]
         out[v] = min(group)
     return out
+
+
+def betweenness(edges):
+    """Brandes' algorithm on the distinct non-loop edges; {vertex: score}."""
+    adj = defaultdict(list)
+    verts = set()
+    for s, d in simple(edges):
+        adj[s].append(d)
+        verts.update((s, d))
+    score = dict.fromkeys(verts, 0.0)
+    for s in verts:
+        order, preds = [], defaultdict(list)
+        sigma = defaultdict(float)
+        sigma[s] = 1.0
+        dist = {s: 0}
+        q = deque([s])
+        while q:
+            v = q.popleft()
+            order.append(v)
+            for w in adj[v]:
+                if w not in dist:
+                    dist[w] = dist[v] + 1
+                    q.append(w)
+                if dist[w] == dist[v] + 1:
+                    sigma[w] += sigma[v]
+                    preds[w].append(v)
+        delta = defaultdict(float)
+        for w in reversed(order):
+            for v in preds[w]:
+                delta[v] += sigma[v] / sigma[w] * (1 + delta[w])
+            if w != s:
+                score[w] += delta[w]
+    return score

@@ -113,3 +113,19 @@ def test_search_resumes_from_written_rounds(spark, scratch_dir):
     resumed = hop_search(e, work)
     got = {(r.src, r.dst): r.distance for r in paths.pairs_of(resumed).collect()}
     assert got == bfs_all(edges)
+
+
+@pytest.mark.parametrize("seed", [4, 5])
+def test_betweenness_matches_brandes(spark, seed):
+    from models import betweenness as model_betweenness
+
+    from edgeloom.operators.centrality import betweenness
+
+    edges = random_graph(seed, n=30, m=80)
+    got = {r.id: r.betweenness for r in betweenness(edges_df(spark, edges), batch_size=16).collect()}
+    want = model_betweenness(edges)
+    assert set(got) == set(want)
+    for v, b in want.items():
+        assert got[v] == pytest.approx(b, rel=1e-9, abs=1e-9)
+    dist = bfs_all(edges)
+    assert sum(got.values()) == pytest.approx(sum(d - 1 for d in dist.values()))
