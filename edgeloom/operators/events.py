@@ -37,9 +37,13 @@ def rejection_reason(df: DataFrame) -> Column:
 
 
 def clean_events(events: DataFrame) -> DataFrame:
-    """One row per usable event: normalized action, copies removed, columns in fixed order."""
-    once = events.dropDuplicates(["event_id"])
-    return once.where(rejection_reason(once).isNull()).select(
+    """One row per usable event: normalized action, copies removed, columns in fixed order.
+
+    Copies of an event are identical rows, so the filter runs before the de-duplication:
+    it reaches the Parquet scan and shrinks the shuffle.
+    """
+    usable = events.where(rejection_reason(events).isNull())
+    return usable.dropDuplicates(["event_id"]).select(
         "event_id", "src", "dst",
         normalized_action(F.col("action")).alias("action"),
         "event_time", "received_at", "client",
@@ -48,9 +52,9 @@ def clean_events(events: DataFrame) -> DataFrame:
 
 def rejected_events(events: DataFrame) -> DataFrame:
     """``event_id, src, action, reason`` for each event that gives no clean event."""
-    once = events.dropDuplicates(["event_id"])
-    return once.select("event_id", "src", "action", rejection_reason(once).alias("reason")).where(
-        F.col("reason").isNotNull()
+    bad = events.where(rejection_reason(events).isNotNull())
+    return bad.dropDuplicates(["event_id"]).select(
+        "event_id", "src", "action", rejection_reason(bad).alias("reason")
     )
 
 

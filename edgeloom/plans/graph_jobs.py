@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from edgeloom.operators import degrees as deg
 from edgeloom.operators import shaping, sketches
+from edgeloom.operators.ordering import exact_quantiles
 from edgeloom.sinks.text import write_degree_csv, write_scalar
 from edgeloom.sources.tables import follows
 from edgeloom.storage import new_work_dir
@@ -176,3 +177,11 @@ def approx_degree_quantiles(spark: SparkSession, root: str) -> DataFrame:
 def approx_top_followed(spark: SparkSession, root: str) -> DataFrame:
     """Accounts with at least 1% of all follows, with estimated follower counts."""
     return sketches.approx_top_followed(graph_edges(spark, root))
+
+
+def exact_degree_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Exact degree quantiles (linear interpolation) for checking the approximate ones."""
+    long = deg.unpivot_degrees(deg.degree_table(graph_edges(spark, root)))
+    return exact_quantiles(long, "metric", "value", [0.5, 0.9, 0.99, 0.999]).select(
+        "metric", "q", F.col("quantile").alias("value")
+    )

@@ -154,3 +154,21 @@ def paths_after_events(spark: SparkSession, root: str, out_dir: str | None = Non
 def betweenness_centrality(spark: SparkSession, root: str) -> DataFrame:
     """How often each account below the bound lies inside shortest paths between others."""
     return betweenness(path_edges(spark, root))
+
+
+def weak_component_sizes(spark: SparkSession, root: str) -> DataFrame:
+    """Size of each weakly connected group of the whole graph and its share of accounts."""
+    comps = connected_components(edges_of(follows(spark, root)))
+    sizes = comps.groupBy("component").agg(F.count(F.lit(1)).cast("bigint").alias("num_accounts"))
+    total = sizes.agg(F.sum("num_accounts").alias("_n"), F.lit(1).alias("_k"))
+    return sizes.withColumn("_k", F.lit(1)).join(F.broadcast(total), "_k").select(
+        "component", "num_accounts", (F.col("num_accounts") / F.col("_n")).alias("share")
+    )
+
+
+def hop_plot_below_bound(spark: SparkSession, root: str, max_hops: int = 8) -> DataFrame:
+    """Exact ordered pairs within 1..max_hops hops below the bound, from the packed search."""
+    search = hop_search(path_edges(spark, root), max_hops=max_hops)
+    counts = search.pairs_by_distance
+    rows = [(d, float(sum(n for k, n in counts.items() if k <= d))) for d in range(1, max_hops + 1)]
+    return spark.createDataFrame(rows, "hops bigint, pairs_within double")
