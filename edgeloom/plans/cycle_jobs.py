@@ -75,15 +75,29 @@ def cycle_report_job(spark: SparkSession, root: str, out_dir: str | None = None)
     return report
 
 
+def edges_by_bound(spark: SparkSession, root: str, bounds) -> DataFrame:
+    """``bound, src, dst``: each snapshot edge once for every bound both its ids are below.
+
+    One scan, with the largest bound pushed to Parquet as a filter.
+    """
+    top = max(bounds)
+    e = bounded_edges(spark, root, top)
+    fits = F.filter(
+        F.array(*[F.lit(b).cast("bigint") for b in sorted(bounds)]),
+        lambda b: (F.col("src") < b) & (F.col("dst") < b),
+    )
+    return e.select(F.explode(fits).alias("bound"), "src", "dst")
+
+
 def cycle_counts_by_bound(spark: SparkSession, root: str, bounds=BENCH_BOUNDS) -> DataFrame:
-    """Closed-walk counts and the report figures for each id bound of the benchmark."""
-    parts = []
-    for b in bounds:
-        counts = cycles.closed_walk_counts(bounded_edges(spark, root, b), MAX_LENGTH)
-        parts.append(counts.select(F.lit(b).cast("bigint").alias("bound"), "length", "num_vertices"))
-    allc = parts[0]
-    for p in parts[1:]:
-        allc = allc.unionByName(p)
+    """Closed-walk counts and the report figures for each id bound of the benchmark.
+
+    All bounds run as one set of jobs: ``bound`` is an extra key of every join and
+    aggregation, so the walk sets of the four graphs are built side by side.
+    """
+    walks = cycles.ClosedWalks(edges_by_bound(spark, root, bounds), keys=["bound"])
+    listed = spark.createDataFrame([(int(b),) for b in bounds], "bound bigint")
+    allc = walks.counts(MAX_LENGTH, key_values=listed)
     # Three rows per bound: the per-bound window is tiny.
     per_bound = Window.partitionBy("bound")
     top = F.max(F.when(F.col("num_vertices") > 0, F.col("length"))).over(per_bound)

@@ -129,3 +129,36 @@ def test_betweenness_matches_brandes(spark, seed):
         assert got[v] == pytest.approx(b, rel=1e-9, abs=1e-9)
     dist = bfs_all(edges)
     assert sum(got.values()) == pytest.approx(sum(d - 1 for d in dist.values()))
+
+
+def test_keyed_walks_equal_separate_runs(spark):
+    from pyspark.sql import functions as F
+
+    edges = random_graph(11, n=30, m=90)
+    bounds = [5, 12, 40]
+    rows = [(b, s, d) for b in bounds for s, d in edges if s < b and d < b]
+    tagged = spark.createDataFrame(rows, "bound bigint, src bigint, dst bigint")
+    listed = spark.createDataFrame([(b,) for b in bounds + [-100]], "bound bigint")
+    keyed = cycles.ClosedWalks(tagged, keys=["bound"]).counts(4, key_values=listed)
+    got = {(r.bound, r.length): r.num_vertices for r in keyed.collect()}
+    for b in bounds:
+        closing, _ = closed_walks([(s, d) for s, d in edges if s < b and d < b], 4)
+        for k in range(2, 5):
+            assert got[(b, k)] == len(closing[k])
+    assert all(got[(-100, k)] == 0 for k in range(2, 5))
+    assert tagged.where(F.col("bound") == 5).count() == sum(1 for s, d in edges if s < 5 and d < 5)
+
+
+def test_salted_hot_sources_change_nothing(spark):
+    # A made-up hub that follows almost everyone, so the split path is taken.
+    edges = random_graph(12) + [(0, v) for v in range(1, 37)]
+    e = edges_df(spark, edges)
+    search = hop_search(e, hot_out_degree=5, salts=4)
+    got = {(r.src, r.dst): r.distance for r in paths.pairs_of(search).collect()}
+    assert got == bfs_all(edges)
+    closing, walks = closed_walks(edges, 4)
+    walker = cycles.ClosedWalks(e, hot_out_degree=5, salts=4)
+    assert {(r.length, r.id) for r in walker.vertices(4).collect()} == {
+        (k, a) for k, ids in closing.items() for a in ids
+    }
+    assert {(r.src, r.dst) for r in walker.endpoints(3).collect()} == walks[3]

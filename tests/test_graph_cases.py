@@ -78,3 +78,11 @@ def test_weight_multiplies_distance(spark):
 def test_max_hops_limits_search(spark):
     got = paths.shortest_paths(edges_df(spark, TOY), max_hops=1).collect()
     assert len(got) == 10 and all(r.distance == 1 for r in got)
+
+
+def test_extend_distances_relaxes_once(spark):
+    e = edges_df(spark, TOY)
+    one = e.selectExpr("src", "dst", "CAST(1 AS BIGINT) AS distance").where("src != dst").distinct()
+    two = {(r.src, r.dst): r.distance for r in paths.extend_distances(one, e).collect()}
+    want = {k: v for k, v in {(r.src, r.dst): r.distance for r in paths.shortest_paths(e).collect()}.items() if v <= 2}
+    assert two == want
