@@ -93,24 +93,33 @@ class ClosedWalks:
         self.keys = list(keys)
         self.salts = salts
         self.work_dir = work_dir or new_work_dir(self.spark, "walks")
-        w1 = write_table(_prune(edges, self.keys), f"{self.work_dir}/w1-plain")
-        self.hot = hot_keys(w1, "src", hot_out_degree)
-        self.w1 = write_table(salt_hot_edges(w1, "src", "dst", self.hot, salts), f"{self.work_dir}/w1")
+        # Hot sources are found on the input edges: their out-degree there bounds the one
+        # left after pruning, and the aggregation combines on the map side.
+        self.hot = hot_keys(edges, "src", hot_out_degree)
+        self.w1 = write_table(salt_hot_edges(_prune(edges, self.keys), "src", "dst", self.hot, salts),
+                              f"{self.work_dir}/w1")
         self._stripped = {1: write_table(_walk_rows(self.w1, self.keys), f"{self.work_dir}/p1")}
         self._full: dict[int, DataFrame] = {1: self._stripped[1]}
 
     def _ensure(self, k: int) -> None:
+        """Build the stripped walk sets up to ``k``; each is written once."""
         for j in range(2, k + 1):
-            if j not in self._full:
-                full = write_table(_extend(self._stripped[j - 1], self.w1, self.keys, self.hot, self.salts),
-                                   f"{self.work_dir}/w{j}")
-                self._full[j] = full
-                self._stripped[j] = write_table(_strip_closed(full, self.keys), f"{self.work_dir}/p{j}")
+            if j not in self._stripped:
+                step = _extend(self._stripped[j - 1], self.w1, self.keys, self.hot, self.salts)
+                self._stripped[j] = write_table(_strip_closed(step, self.keys), f"{self.work_dir}/p{j}")
+
+    def _full_set(self, k: int) -> DataFrame:
+        if k not in self._full:
+            self._ensure(k - 1)
+            self._full[k] = write_table(
+                _extend(self._stripped[k - 1], self.w1, self.keys, self.hot, self.salts),
+                f"{self.work_dir}/w{k}",
+            )
+        return self._full[k]
 
     def endpoints(self, k: int) -> DataFrame:
         """``src, dst`` of ``Wk`` (closed pairs included)."""
-        self._ensure(k)
-        return self._full[k].select(
+        return self._full_set(k).select(
             *self.keys,
             F.explode(member_ids(F.col("word"), F.col("bits"))).alias("src"), F.col("v").alias("dst"),
         )
