@@ -34,6 +34,52 @@ FROM (SELECT unnest(range(2, 5)) AS k) l LEFT JOIN c ON l.k = c.k
 """
 
 
+def _walks_sql(bound_filter: str, bound_select: str, keys: str) -> str:
+    """Recursive walk enumeration per bound (DuckDB); only suitable for small graphs."""
+    return f"""
+WITH RECURSIVE e AS (SELECT {bound_select} src, dst FROM follows, {bound_filter}),
+w1 AS (SELECT DISTINCT e.* FROM e WHERE EXISTS (SELECT 1 FROM e e2 WHERE e2.src = e.dst AND e2.b = e.b)),
+w(b, src, dst, k) AS (
+  SELECT b, src, dst, 1 FROM w1
+  UNION
+  SELECT w.b, w.src, w1.dst, w.k + 1 FROM w JOIN w1 ON w.dst = w1.src AND w.b = w1.b
+  WHERE w.k < 4 AND (w.k = 1 OR w.src <> w.dst))
+"""
+
+
+_ONE_BOUND = _walks_sql("(SELECT 30000 AS b) bs WHERE dst IS NOT NULL AND src < bs.b AND dst < bs.b", "bs.b AS b,", "")
+
+VERTICES_ON_CYCLES_SQL = _ONE_BOUND + """
+SELECT CAST(k AS BIGINT) AS length, src AS id FROM w WHERE k > 1 AND src = dst
+"""
+
+WALK_ENDPOINTS_SQL = _ONE_BOUND + """
+SELECT DISTINCT src, dst FROM w WHERE k = 3
+"""
+
+CYCLE_REPORT_SQL = _ONE_BOUND + """
+, c AS (SELECT k, count(*) AS n FROM w WHERE k > 1 AND src = dst GROUP BY k),
+m AS (SELECT max(k) AS mk FROM c)
+SELECT CAST(4 AS BIGINT) AS cycle_length,
+       CAST(coalesce((SELECT n FROM c WHERE k = (SELECT mk FROM m)) // 4, 0) AS BIGINT) AS total_cycles,
+       CAST(coalesce((SELECT mk FROM m), 0) AS BIGINT) AS max_cycle_size
+"""
+
+CYCLE_COUNTS_BY_BOUND_SQL = _walks_sql(
+    "(SELECT unnest([10000, 20000, 30000, 50000]) AS b) bs WHERE dst IS NOT NULL AND src < bs.b AND dst < bs.b",
+    "bs.b AS b,", "",
+) + """
+, c AS (SELECT b, k, count(*) AS n FROM w WHERE k > 1 AND src = dst GROUP BY b, k),
+g AS (SELECT b, k FROM (SELECT unnest([10000, 20000, 30000, 50000]) AS b), (SELECT unnest([2, 3, 4]) AS k)),
+f AS (SELECT g.b, g.k, coalesce(c.n, 0) AS n FROM g LEFT JOIN c USING (b, k)),
+m AS (SELECT b, max(k) FILTER (WHERE n > 0) AS mk FROM f GROUP BY b)
+SELECT CAST(f.b AS BIGINT) AS bound, CAST(f.k AS BIGINT) AS length, CAST(f.n AS BIGINT) AS num_vertices,
+       CAST(coalesce(m.mk, 0) AS BIGINT) AS max_cycle_size,
+       CAST(coalesce((SELECT f2.n FROM f f2 WHERE f2.b = f.b AND f2.k = m.mk) // 4, 0) AS BIGINT) AS total_cycles
+FROM f JOIN m USING (b)
+"""
+
+
 def bounded_edges(spark: SparkSession, root: str, bound: int) -> DataFrame:
     """Snapshot edges with both ids below ``bound``."""
     return ids_below(edges_of(follows(spark, root)), bound)

@@ -47,6 +47,71 @@ SELECT CAST(event_time AS DATE) AS day,
 FROM c GROUP BY 1
 """
 
+FOLLOWS_AS_OF_SQL = f"""
+WITH c AS (SELECT * FROM ({CLEAN_EVENTS_SQL}) WHERE event_time < TIMESTAMPTZ '2026-04-01 00:00:00+00'),
+last AS (SELECT src, dst, arg_max(action, (event_time, received_at, event_id)) AS action
+         FROM c GROUP BY src, dst),
+snap AS (SELECT DISTINCT src, dst FROM follows WHERE dst IS NOT NULL)
+SELECT src, dst FROM last WHERE action = 'follow'
+UNION
+SELECT s.src, s.dst FROM snap s LEFT JOIN last l ON s.src = l.src AND s.dst = l.dst WHERE l.action IS NULL
+"""
+
+CURRENT_DEGREES_SQL = f"""
+WITH e AS ({APPLY_EVENTS_SQL})
+SELECT id, CAST(sum(i) AS BIGINT) AS in_degree, CAST(sum(o) AS BIGINT) AS out_degree
+FROM (SELECT dst AS id, 1 AS i, 0 AS o FROM e UNION ALL SELECT src, 0, 1 FROM e) GROUP BY id
+"""
+
+TOP_FOLLOWER_GAINS_SQL = f"""
+WITH a AS ({APPLY_EVENTS_SQL}),
+b AS (SELECT dst AS id, count(*) AS n FROM (SELECT DISTINCT src, dst FROM follows WHERE dst IS NOT NULL) GROUP BY dst),
+f AS (SELECT dst AS id, count(*) AS n FROM a GROUP BY dst),
+g AS (SELECT coalesce(b.id, f.id) AS id, CAST(coalesce(b.n, 0) AS BIGINT) AS before,
+             CAST(coalesce(f.n, 0) AS BIGINT) AS after FROM b FULL OUTER JOIN f ON b.id = f.id)
+SELECT CAST(row_number() OVER (ORDER BY after - before DESC, id) AS BIGINT) AS rank, id, before, after,
+       after - before AS gain
+FROM g ORDER BY after - before DESC, id LIMIT 100
+"""
+
+LATE_BY_DAY_SQL = f"""
+WITH c AS ({CLEAN_EVENTS_SQL})
+SELECT CAST(event_time AS DATE) AS day, CAST(count(*) AS BIGINT) AS events,
+       CAST(count(*) FILTER (WHERE epoch_us(received_at) - epoch_us(event_time) > 7200000000) AS BIGINT) AS late_events,
+       CAST(floor(max(epoch_us(received_at) - epoch_us(event_time)) / 1000000) AS BIGINT) AS max_delay_seconds
+FROM c GROUP BY 1
+"""
+
+FLIP_FLOP_SQL = f"""
+WITH c AS ({CLEAN_EVENTS_SQL}),
+s AS (SELECT *, lag(action) OVER (PARTITION BY src, dst ORDER BY event_time, received_at, event_id) AS prev FROM c)
+SELECT src, dst, CAST(count(*) FILTER (WHERE action = 'follow') AS BIGINT) AS follows,
+       CAST(count(*) FILTER (WHERE action = 'unfollow') AS BIGINT) AS unfollows,
+       CAST(count(*) FILTER (WHERE prev IS NOT NULL AND prev <> action) AS BIGINT) AS flips,
+       min(event_time) AS first_event, max(event_time) AS last_event
+FROM s GROUP BY src, dst HAVING count(*) >= 2
+"""
+
+ORPHAN_EVENTS_SQL = f"""
+WITH c AS ({CLEAN_EVENTS_SQL}),
+snap AS (SELECT DISTINCT src, dst FROM follows WHERE dst IS NOT NULL),
+s AS (SELECT c.*, lag(action) OVER (PARTITION BY c.src, c.dst ORDER BY event_time, received_at, event_id) AS prev,
+             (snap.src IS NOT NULL) AS in_snap
+      FROM c LEFT JOIN snap ON c.src = snap.src AND c.dst = snap.dst),
+p AS (SELECT *, CASE WHEN prev IS NOT NULL THEN prev = 'follow' ELSE in_snap END AS present FROM s)
+SELECT event_id, src, dst, event_time,
+       CASE WHEN action = 'unfollow' THEN 'unfollow_absent' ELSE 'follow_present' END AS kind
+FROM p WHERE (action = 'unfollow' AND NOT present) OR (action = 'follow' AND present)
+"""
+
+HOT_HOURLY_SQL = f"""
+WITH c AS ({CLEAN_EVENTS_SQL})
+SELECT dst, date_trunc('hour', event_time) AS window_start,
+       CAST(count(*) FILTER (WHERE epoch_us(received_at) - epoch_us(event_time) <= 7200000000) AS BIGINT) AS follows,
+       CAST(count(*) FILTER (WHERE epoch_us(received_at) - epoch_us(event_time) > 7200000000) AS BIGINT) AS late
+FROM c WHERE action = 'follow' AND dst IN (3, 57, 118, 206, 311) GROUP BY 1, 2
+"""
+
 REJECTED_EVENTS_SQL = """
 SELECT event_id, src, action,
        CASE WHEN lower(trim(action, ' \t\r')) NOT IN ('follow', 'unfollow') THEN 'bad_action' ELSE 'null_dst' END AS reason

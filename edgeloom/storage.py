@@ -41,14 +41,24 @@ def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, asked of the Hadoop file system Spark itself uses."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return bool(hpath.getFileSystem(conf).exists(hpath))
+
+
 def read_if_exists(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
     """Read a Parquet folder, or return None when it does not exist yet."""
+    if not path_exists(spark, path):
+        return None
+    reader = spark.read
+    if schema is not None:
+        reader = reader.schema(schema)
     try:
-        reader = spark.read
-        if schema is not None:
-            reader = reader.schema(schema)
         return reader.parquet(path)
     except AnalysisException as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
+        if "PATH_NOT_FOUND" in str(exc):
             return None
         raise

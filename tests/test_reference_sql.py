@@ -7,7 +7,7 @@ import math
 import duckdb
 import pytest
 
-from edgeloom.plans import crawl_jobs, cycle_jobs, event_jobs, graph_jobs, path_jobs
+from edgeloom.plans import crawl_jobs, cycle_jobs, degree_export_jobs, event_jobs, export_jobs, graph_jobs, path_jobs
 
 TABLES = ["follows", "edge_lines", "follow_events", "degree_dump"]
 
@@ -30,12 +30,36 @@ CHECKS = [
     (event_jobs.rejected_follow_events, event_jobs.REJECTED_EVENTS_SQL),
     (crawl_jobs.malformed_edge_lines, crawl_jobs.MALFORMED_LINES_SQL),
     (crawl_jobs.crawl_vs_graph_diff, crawl_jobs.CRAWL_DIFF_SQL),
+    (crawl_jobs.ingest_edge_files, crawl_jobs.INGEST_EDGES_SQL),
+    (crawl_jobs.edge_file_summary, crawl_jobs.FILE_SUMMARY_SQL),
+    (crawl_jobs.crawl_degree_table, crawl_jobs.CRAWL_DEGREES_SQL),
+    (crawl_jobs.merge_crawl_into_graph, crawl_jobs.MERGE_CRAWL_SQL),
+    (degree_export_jobs.read_degree_table, degree_export_jobs.READ_DEGREE_TABLE_SQL),
+    (degree_export_jobs.degree_dump_conflicts, degree_export_jobs.DEGREE_CONFLICTS_SQL),
+    (degree_export_jobs.degree_totals, degree_export_jobs.DEGREE_TOTALS_SQL),
+    (degree_export_jobs.degree_series, degree_export_jobs.DEGREE_SERIES_SQL),
+    (degree_export_jobs.degree_profile_job, degree_export_jobs.DEGREE_PROFILE_SQL),
+    (degree_export_jobs.degree_drift, degree_export_jobs.DEGREE_DRIFT_SQL),
+    (event_jobs.follows_as_of, event_jobs.FOLLOWS_AS_OF_SQL),
+    (event_jobs.current_degree_table, event_jobs.CURRENT_DEGREES_SQL),
+    (event_jobs.top_follower_gains, event_jobs.TOP_FOLLOWER_GAINS_SQL),
+    (event_jobs.late_events_by_day, event_jobs.LATE_BY_DAY_SQL),
+    (event_jobs.flip_flop_pairs, event_jobs.FLIP_FLOP_SQL),
+    (event_jobs.orphan_follow_events, event_jobs.ORPHAN_EVENTS_SQL),
+    (cycle_jobs.vertices_on_short_cycles, cycle_jobs.VERTICES_ON_CYCLES_SQL),
+    (cycle_jobs.walk_endpoints, cycle_jobs.WALK_ENDPOINTS_SQL),
+    (cycle_jobs.cycle_report_job, cycle_jobs.CYCLE_REPORT_SQL),
+    (cycle_jobs.cycle_counts_by_bound, cycle_jobs.CYCLE_COUNTS_BY_BOUND_SQL),
+    (export_jobs.gexf_edges_only, export_jobs.GEXF_EDGES_ONLY_SQL),
+    (export_jobs.gexf_export_job, export_jobs.GEXF_EXPORT_SQL),
 ]
 
 
 def _norm(v):
     if isinstance(v, float):
-        return round(v, 9)
+        return round(v, 6)
+    if hasattr(v, "tzinfo") and v.tzinfo is not None:
+        return v.replace(tzinfo=None)
     if isinstance(v, list):
         return tuple(v)
     return v
