@@ -1,8 +1,9 @@
 """Betweenness centrality by Brandes' algorithm, as breadth-first levels of DataFrames.
 
-For a batch of sources the forward pass finds, level by level, each reached vertex's
-distance and number of shortest paths ``sigma`` (a sum over the previous level's
-predecessors). The backward pass then runs from the deepest level up:
+For a batch of sources a packed fewest-hop search first fixes every reached vertex's
+distance; the forward pass then counts, level by level, each vertex's shortest paths
+``sigma`` (a sum over its predecessors on the previous level). The backward pass runs from
+the deepest level up:
 
     delta(s, v) = sum over edges v -> w with w one level deeper of
                   sigma(s, v) / sigma(s, w) * (1 + delta(s, w))
@@ -18,7 +19,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from edgeloom.functions.bits import member_ids
 from edgeloom.operators.ordering import with_positions
+from edgeloom.operators.reach import hop_search
 from edgeloom.operators.shaping import simple_edges
 from edgeloom.storage import new_work_dir, read_if_exists, write_table
 
@@ -28,22 +31,23 @@ LEVEL_SCHEMA = "s bigint, v bigint, sigma double"
 def _batch_dependencies(graph: DataFrame, sources: DataFrame, work_dir: str) -> DataFrame:
     """``v, dep``: the summed dependencies of one batch of sources on each vertex."""
     spark = graph.sparkSession
+    # The packed search fixes every pair's level; each forward step then only has to meet
+    # that level's pairs, instead of checking candidates against all earlier levels.
+    search = hop_search(graph, f"{work_dir}/search", sources=sources)
     levels = [write_table(sources.select(F.col("id").alias("s"), F.col("id").alias("v"),
                                          F.lit(1.0).alias("sigma")), f"{work_dir}/level-0")]
-    visited = levels[0].select("s", "v")
-    while True:
+    for d in range(1, search.max_distance + 1):
+        at_d = search.level(d).select(
+            F.explode(member_ids(F.col("word"), F.col("bits"))).alias("s"), "v"
+        )
         frontier = levels[-1]
         step = (
             frontier.join(graph, frontier["v"] == graph["src"])
             .groupBy("s", F.col("dst").alias("v"))
             .agg(F.sum("sigma").alias("sigma"))
-            .join(visited, ["s", "v"], "left_anti")
+            .join(at_d, ["s", "v"])
         )
-        nxt = write_table(step, f"{work_dir}/level-{len(levels)}")
-        if nxt.limit(1).count() == 0:
-            break
-        levels.append(nxt)
-        visited = visited.unionByName(nxt.select("s", "v"))
+        levels.append(write_table(step, f"{work_dir}/level-{d}"))
     deps = None
     below = None  # (s, w, sigma_w, delta_w) of the level under the current one
     for d in range(len(levels) - 1, 0, -1):
