@@ -25,7 +25,6 @@ from edgeloom.operators.reach import hop_search
 from edgeloom.operators.shaping import simple_edges
 from edgeloom.storage import new_work_dir, read_if_exists, write_table
 
-LEVEL_SCHEMA = "s bigint, v bigint, sigma double"
 
 
 def _batch_dependencies(graph: DataFrame, sources: DataFrame, work_dir: str) -> DataFrame:

@@ -34,7 +34,7 @@ FROM (SELECT unnest(range(2, 5)) AS k) l LEFT JOIN c ON l.k = c.k
 """
 
 
-def _walks_sql(bound_filter: str, bound_select: str, keys: str) -> str:
+def _walks_sql(bound_filter: str, bound_select: str) -> str:
     """Recursive walk enumeration per bound (DuckDB); only suitable for small graphs."""
     return f"""
 WITH RECURSIVE e AS (SELECT {bound_select} src, dst FROM follows, {bound_filter}),
@@ -47,7 +47,7 @@ w(b, src, dst, k) AS (
 """
 
 
-_ONE_BOUND = _walks_sql("(SELECT 30000 AS b) bs WHERE dst IS NOT NULL AND src < bs.b AND dst < bs.b", "bs.b AS b,", "")
+_ONE_BOUND = _walks_sql("(SELECT 30000 AS b) bs WHERE dst IS NOT NULL AND src < bs.b AND dst < bs.b", "bs.b AS b,")
 
 VERTICES_ON_CYCLES_SQL = _ONE_BOUND + """
 SELECT CAST(k AS BIGINT) AS length, src AS id FROM w WHERE k > 1 AND src = dst
@@ -67,7 +67,7 @@ SELECT CAST(4 AS BIGINT) AS cycle_length,
 
 CYCLE_COUNTS_BY_BOUND_SQL = _walks_sql(
     "(SELECT unnest([10000, 20000, 30000, 50000]) AS b) bs WHERE dst IS NOT NULL AND src < bs.b AND dst < bs.b",
-    "bs.b AS b,", "",
+    "bs.b AS b,",
 ) + """
 , c AS (SELECT b, k, count(*) AS n FROM w WHERE k > 1 AND src = dst GROUP BY b, k),
 g AS (SELECT b, k FROM (SELECT unnest([10000, 20000, 30000, 50000]) AS b), (SELECT unnest([2, 3, 4]) AS k)),

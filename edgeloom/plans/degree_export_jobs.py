@@ -7,7 +7,6 @@ summary statistics, histogram and series data for charts, and comparisons with t
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from edgeloom.operators import degrees as deg
 from edgeloom.operators.shaping import edges_of
