@@ -42,7 +42,11 @@ def clean_events(events: DataFrame) -> DataFrame:
     Copies of an event are identical rows, so the filter runs before the de-duplication:
     it reaches the Parquet scan and shrinks the shuffle.
     """
-    usable = events.where(rejection_reason(events).isNull())
+    # The same test as a null rejection reason, written as plain predicates so Catalyst can
+    # push ``dst IS NOT NULL`` into the scan.
+    usable = events.where(
+        F.col("dst").isNotNull() & normalized_action(F.col("action")).isin(FOLLOW, UNFOLLOW)
+    )
     return usable.dropDuplicates(["event_id"]).select(
         "event_id", "src", "dst",
         normalized_action(F.col("action")).alias("action"),
