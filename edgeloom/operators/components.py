@@ -9,8 +9,10 @@ and Beyond", SoCC 2014) rewires the edge list towards each component's smallest
 
 Both steps are a ``min`` aggregation per vertex and a join back to the edges; they finish in
 a logarithmic number of rounds, unlike label propagation, whose rounds grow with the
-diameter. Each round is written to the work folder, and the loop ends when a round changes
-no edge. At the end every vertex points at its component's smallest id.
+diameter. The minima are written before they are joined, so adaptive execution sees two plain
+shuffles and can split the partition of a vertex that holds most of the links. Each round is
+written to the work folder, and the loop ends when a round changes no edge: every vertex then
+points at its component's smallest id.
 """
 
 from __future__ import annotations
@@ -21,69 +23,42 @@ from pyspark.sql import functions as F
 from edgeloom.storage import new_work_dir, write_table
 
 
-def _undirected(edges: DataFrame) -> DataFrame:
-    both = edges.select("src", "dst").unionByName(
-        edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))
-    )
-    return both.where(F.col("src") != F.col("dst")).select(
-        F.col("src").alias("u"), F.col("dst").alias("v")
-    ).distinct()
+def _down(pairs: DataFrame, a: str, b: str) -> DataFrame:
+    """Distinct links ``a, b`` with ``b < a``, without self-links."""
+    a, b = F.col(a), F.col(b)
+    return pairs.where(a != b).select(F.greatest(a, b).alias("a"), F.least(a, b).alias("b")).distinct()
 
 
-def _large_star(links: DataFrame) -> DataFrame:
-    # links: u, v in both directions. m(u) = min of u and its neighbours.
-    m = links.groupBy("u").agg(F.min("v").alias("_m")).select(
-        "u", F.least(F.col("u"), F.col("_m")).alias("m")
-    )
-    out = links.where(F.col("v") > F.col("u")).join(m, "u").select(
-        F.col("v").alias("a"), F.col("m").alias("b")
-    )
-    return out
+def _large_star(links: DataFrame, path: str) -> DataFrame:
+    up = links.select(F.col("b").alias("u"), F.col("a").alias("v"))
+    both = up.unionByName(links.select(F.col("a").alias("u"), F.col("b").alias("v")))
+    low = write_table(both.groupBy("u").agg(F.min("v").alias("m")), f"{path}-low")
+    return _down(up.join(low, "u").select("v", F.least("u", "m").alias("m")), "v", "m")
 
 
-def _small_star(pairs: DataFrame) -> DataFrame:
-    # pairs: a -> b with b < a (pointing down). For each a: m = min(a, its smaller neighbours).
-    m = pairs.groupBy("a").agg(F.min("b").alias("_m")).select(
-        "a", F.least(F.col("a"), F.col("_m")).alias("m")
-    )
-    rewired = pairs.join(m, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
-    own = m.select("a", F.col("m").alias("b"))
-    return rewired.unionByName(own)
+def _small_star(links: DataFrame, path: str) -> DataFrame:
+    low = write_table(links.groupBy("a").agg(F.min("b").alias("m")), f"{path}-low")
+    return _down(links.join(low, "a").select("b", "m").unionByName(low.select(F.col("a").alias("b"), "m")), "b", "m")
 
 
-def _as_links(pairs: DataFrame) -> DataFrame:
-    p = pairs.where(F.col("a") != F.col("b"))
-    return p.select(F.col("a").alias("u"), F.col("b").alias("v")).unionByName(
-        p.select(F.col("b").alias("u"), F.col("a").alias("v"))
-    ).distinct()
+def _fingerprint(links: DataFrame) -> tuple:
+    return tuple(links.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("a", "b"))).first())
 
 
-def connected_components(edges: DataFrame, work_dir: str | None = None, max_rounds: int = 200) -> DataFrame:
+def connected_components(edges: DataFrame, work_dir: str | None = None) -> DataFrame:
     """``id, component``: each account on an edge with the smallest id of its component."""
-    spark = edges.sparkSession
-    work_dir = work_dir or new_work_dir(spark, "components")
-    vertices = write_table(
-        edges.select(F.col("src").alias("id")).unionByName(edges.select(F.col("dst").alias("id"))).distinct(),
-        f"{work_dir}/vertices",
-    )
-    links = write_table(_undirected(edges), f"{work_dir}/links-0")
-    for r in range(1, max_rounds + 1):
-        large = _large_star(links)
-        small = _small_star(large.distinct())
-        new_links = write_table(_as_links(small), f"{work_dir}/links-{r}")
-        changed = (
-            new_links.withColumn("_new", F.lit(True))
-            .join(links.withColumn("_old", F.lit(True)), ["u", "v"], "full")
-            .where(F.col("_new").isNull() | F.col("_old").isNull())
-            .limit(1)
-            .count()
-        )
-        links = new_links
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError("components did not converge")
-    pointer = links.where(F.col("v") < F.col("u")).groupBy("u").agg(F.min("v").alias("component"))
-    return vertices.join(pointer, vertices["id"] == pointer["u"], "left").select(
-        "id", F.least(F.col("id"), F.coalesce(F.col("component"), F.col("id"))).alias("component")
+    work_dir = work_dir or new_work_dir(edges.sparkSession, "components")
+    edges = edges.where(F.col("src").isNotNull() & F.col("dst").isNotNull())
+    links = write_table(_down(edges, "src", "dst"), f"{work_dir}/links-0")
+    before, now, k = None, _fingerprint(links), 0
+    while now != before and now[0]:
+        k += 1
+        large = write_table(_large_star(links, f"{work_dir}/large-{k}"), f"{work_dir}/large-{k}")
+        links = write_table(_small_star(large, f"{work_dir}/links-{k}"), f"{work_dir}/links-{k}")
+        before, now = now, _fingerprint(links)
+    roots = links.select(F.col("b").alias("id"), F.col("b").alias("component")).distinct()
+    linked = links.select(F.col("a").alias("id"), F.col("b").alias("component")).unionByName(roots)
+    alone = edges.where(F.col("src") == F.col("dst")).select(F.col("src").alias("id")).distinct().join(
+        linked, "id", "left_anti"
     )
+    return linked.unionByName(alone.select("id", F.col("id").alias("component")))
