@@ -207,7 +207,7 @@ def degree_histogram(degrees: DataFrame, columns, bins: int = 10, name: str | No
 
 def degree_series(degrees: DataFrame, bucket_width: int = 1) -> DataFrame:
     """Degrees summed into id buckets of ``bucket_width``: the data behind degree-by-id plots."""
-    bucket = F.floor(F.col("id") / F.lit(bucket_width)).cast("bigint") * bucket_width
+    bucket = F.col("id") - F.pmod(F.col("id"), F.lit(bucket_width).cast("bigint"))
     return (
         degrees.groupBy(bucket.alias("id_bucket"))
         .agg(

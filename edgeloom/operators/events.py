@@ -144,6 +144,20 @@ def flip_flop_pairs(events: DataFrame) -> DataFrame:
     )
 
 
+DAY_MICROS, HOUR_MICROS = 86_400_000_000, 3_600_000_000
+
+
+def utc_day(time: str) -> Column:
+    """UTC calendar day of a timestamp column, whatever the session's time zone."""
+    return F.date_add(F.lit("1970-01-01").cast("date"), F.floor(F.unix_micros(time) / DAY_MICROS).cast("int"))
+
+
+def utc_hour(time: str) -> Column:
+    """Start of a timestamp column's UTC hour."""
+    micros = F.unix_micros(time)
+    return F.timestamp_micros(micros - F.pmod(micros, F.lit(HOUR_MICROS)))
+
+
 def delay_micros(clean: DataFrame) -> Column:
     """``received_at - event_time`` in microseconds."""
     return F.unix_micros(F.col("received_at")) - F.unix_micros(F.col("event_time"))
@@ -152,7 +166,7 @@ def delay_micros(clean: DataFrame) -> Column:
 def daily_activity(events: DataFrame) -> DataFrame:
     """Per UTC day of ``event_time``: follows, unfollows, net, and distinct acting accounts."""
     clean = clean_events(events)
-    day = F.to_date(F.col("event_time"))
+    day = utc_day("event_time")
     return (
         clean.groupBy(day.alias("day"))
         .agg(
@@ -172,7 +186,7 @@ def late_by_day(events: DataFrame, late_after_micros: int = LATE_AFTER_MICROS) -
     """Per UTC day of ``event_time``: events, late events, and the worst delay in whole seconds."""
     clean = clean_events(events)
     delay = delay_micros(clean)
-    return clean.groupBy(F.to_date("event_time").alias("day")).agg(
+    return clean.groupBy(utc_day("event_time").alias("day")).agg(
         F.count(F.lit(1)).cast("bigint").alias("events"),
         F.count(F.when(delay > late_after_micros, 1)).cast("bigint").alias("late_events"),
         F.floor(F.max(delay) / F.lit(1_000_000)).cast("bigint").alias("max_delay_seconds"),

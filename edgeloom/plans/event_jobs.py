@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from edgeloom.operators import degrees as deg
 from edgeloom.operators import events as ev
 from edgeloom.sources.tables import follow_events, follows
-from edgeloom.storage import new_work_dir
+from edgeloom.storage import new_work_dir, publish, read_current
 
 AS_OF = dt.datetime(2026, 4, 1, tzinfo=dt.timezone.utc)
 
@@ -133,14 +133,15 @@ def current_pairs(spark: SparkSession, root: str) -> DataFrame:
 def apply_follow_events(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Merge the events into the graph; writes the new edge table and the ignored events.
 
-    The merged pairs go to ``out_dir/follows`` (a replacement for the stored table, written
-    to a new folder so the old one stays readable until the switch) and the ignored events
-    with their reason to ``out_dir/rejects``.
+    The merged pairs become the next version of the edge table ``out_dir/follows``, and the next
+    run starts from it; the first run starts from the snapshot. Events that are merged again change
+    nothing. The ignored events go to ``out_dir/rejects`` with their reason.
     """
     out_dir = out_dir or new_work_dir(spark, "apply-events")
     ev.rejected_events(follow_events(spark, root)).write.mode("overwrite").parquet(f"{out_dir}/rejects")
-    current_pairs(spark, root).write.mode("overwrite").parquet(f"{out_dir}/follows")
-    return spark.read.parquet(f"{out_dir}/follows")
+    stored = read_current(spark, f"{out_dir}/follows")
+    before = ev.snapshot_pairs(follows(spark, root)) if stored is None else stored
+    return publish(ev.apply_events(before, clean(spark, root)), f"{out_dir}/follows")
 
 
 def follows_as_of(spark: SparkSession, root: str, as_of: dt.datetime = AS_OF) -> DataFrame:

@@ -15,7 +15,7 @@ from edgeloom.operators import shaping, sketches
 from edgeloom.operators.ordering import exact_quantiles
 from edgeloom.sinks.text import write_degree_csv, write_scalar
 from edgeloom.sources.tables import follows
-from edgeloom.storage import new_work_dir
+from edgeloom.storage import new_work_dir, write_table
 
 # Reference SQL (DuckDB dialect) for the degree table of the statistics job.
 DEGREE_TABLE_SQL = """
@@ -112,11 +112,9 @@ def graph_stats_job(spark: SparkSession, root: str, out_dir: str | None = None)
         write_degree_csv(table.where(F.col("out_degree") > 0).select("id", "out_degree"),
                          f"{out_dir}/countsNodeOutEdges", header=False)
         write_degree_csv(table, f"{out_dir}/nodeStatsDf", header=True)
+        return write_table(table, f"{out_dir}/degrees")
     finally:
         table.unpersist()
-    return spark.read.schema("id bigint, in_degree bigint, out_degree bigint").option(
-        "header", "true"
-    ).csv(f"{out_dir}/nodeStatsDf")
 
 
 def graph_totals(spark: SparkSession, root: str) -> DataFrame:
@@ -185,3 +183,13 @@ def exact_degree_quantiles(spark: SparkSession, root: str) -> DataFrame:
     return exact_quantiles(long, "metric", "value", [0.5, 0.9, 0.99, 0.999]).select(
         "metric", "q", F.col("quantile").alias("value")
     )
+
+
+def adjacency_to_edges(spark: SparkSession, root: str) -> DataFrame:
+    """The stored lists of followed accounts as single follows with a starting distance of 1."""
+    return shaping.adjacency_to_edges(adjacency_list(spark, root))
+
+
+ADJACENCY_TO_EDGES_SQL = """
+SELECT src, dst, CAST(1 AS BIGINT) AS distance FROM follows WHERE dst IS NOT NULL
+"""

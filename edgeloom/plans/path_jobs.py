@@ -24,19 +24,6 @@ from edgeloom.storage import new_work_dir
 PATH_BOUND = 10_000
 HOUSE_ACCOUNT = 3
 
-# Reference SQL (DuckDB) for bounded fewest-hop distances: a recursive walk enumeration
-# with a depth limit at or above the diameter; only suitable for small graphs.
-SHORTEST_PATHS_SQL = """
-WITH RECURSIVE e AS (SELECT DISTINCT src, dst FROM follows
-                     WHERE dst IS NOT NULL AND src <> dst AND src < 10000 AND dst < 10000),
-w(src, dst, d) AS (
-  SELECT src, dst, 1 FROM e
-  UNION
-  SELECT w.src, e.dst, w.d + 1 FROM w JOIN e ON w.dst = e.src
-  WHERE w.src <> e.dst AND w.d < 40)
-SELECT src, dst, CAST(min(d) AS BIGINT) AS distance FROM w GROUP BY src, dst
-"""
-
 WITHIN_TWO_HOPS_SQL = """
 WITH e AS (SELECT DISTINCT src, dst FROM follows WHERE dst IS NOT NULL AND src <> dst),
 two AS (SELECT DISTINCT a.src, b.dst FROM e a JOIN e b ON a.dst = b.src WHERE a.src <> b.dst)
@@ -172,3 +159,9 @@ def hop_plot_below_bound(spark: SparkSession, root: str, max_hops: int = 8) -> D
     counts = search.pairs_by_distance
     rows = [(d, float(sum(n for k, n in counts.items() if k <= d))) for d in range(1, max_hops + 1)]
     return spark.createDataFrame(rows, "hops bigint, pairs_within double")
+
+
+def extend_distances(spark: SparkSession, root: str) -> DataFrame:
+    """The distances within two hops, lengthened by one more follow; the smallest per pair stays."""
+    edges = simple_edges(edges_of(follows(spark, root)))
+    return paths.extend_distances(distances_within_two_hops(spark, root), edges)

@@ -62,3 +62,26 @@ def read_if_exists(spark: SparkSession, path: str, schema=None) -> DataFrame | N
         if "PATH_NOT_FOUND" in str(exc):
             return None
         raise
+
+
+def latest_version(spark: SparkSession, table: str) -> int:
+    """Number of the newest complete version of a versioned table; 0 when there is none."""
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    done = jvm.org.apache.hadoop.fs.Path(f"{table}/version=*/_SUCCESS")
+    found = done.getFileSystem(conf).globStatus(done)
+    return max((int(f.getPath().getParent().getName().split("=")[1]) for f in found or []), default=0)
+
+
+def read_current(spark: SparkSession, table: str) -> DataFrame | None:
+    """The newest complete version of a versioned table, or None when there is none."""
+    version = latest_version(spark, table)
+    return spark.read.parquet(f"{table}/version={version:06d}") if version else None
+
+
+def publish(df: DataFrame, table: str) -> DataFrame:
+    """Write ``df`` as the next version of a versioned table and return it.
+
+    Readers see it once it is complete, so ``df`` may be made from the version before. A version
+    that a stopped job left incomplete is written again.
+    """
+    return write_table(df, f"{table}/version={latest_version(df.sparkSession, table) + 1:06d}")
