@@ -38,7 +38,7 @@ def _batch_dependencies(graph: DataFrame, sources: DataFrame, work_dir: str) ->
     for d in range(1, search.max_distance + 1):
         at_d = search.level(d).select(
             F.explode(member_ids(F.col("word"), F.col("bits"))).alias("s"), "v"
-        )
+        ).hint("merge")  # Spark sizes these pairs by the packed rows, and would broadcast them
         frontier = levels[-1]
         step = (
             frontier.join(graph, frontier["v"] == graph["src"])
