@@ -30,29 +30,28 @@ def _lines(text: Column) -> Column:
 
 
 def _fingerprints(docs: DataFrame) -> DataFrame:
-    """``passage, doc_id, doc, at, long, lines, around``: chosen passages with the lines about them."""
-    at = lambda name, i: F.try_element_at(F.col(name), F.greatest(i + 1, F.lit(1)).cast("int"))
-    line = lambda i: at("lines", i)
-    passage = lambda i: F.when(line(i)["long"], line(i)["hash"]).otherwise(F.xxhash64(line(i)["hash"], line(i + 1)["hash"]))
+    """``passage, doc_id, doc, at, long, around, numbers``: chosen passages with the lines about them.
+
+    ``lines`` must be a stored column: it is looked up for every line.
+    """
     count = F.size("lines")
-    hashed = docs.where(count > 0).withColumn(
-        "passages", F.transform(F.sequence(F.lit(0), count - 1), lambda i: F.when(line(i)["long"] | (i < count - 1), passage(i)))
-    )
-    lowest = lambda i: (
-        (F.col("x") <= F.coalesce(at("passages", i + 1), F.col("x")))
-        | ((i > 0) & (F.col("x") < F.coalesce(at("passages", i - 1), F.col("x"))))
+    line = lambda i: F.try_element_at(F.col("lines"), F.greatest(i + 1, F.lit(1)).cast("int"))
+    two = lambda i: F.when(i < count - 1, F.xxhash64(line(i)["hash"], line(i + 1)["hash"]))
+    passage = lambda i: F.when(line(i)["long"], line(i)["hash"]).otherwise(two(i))
+    chosen = lambda i: passage(i).isNotNull() & (
+        line(i)["long"]
+        | (passage(i) <= F.coalesce(passage(i + 1), passage(i)))
+        | ((i > 0) & (passage(i) < F.coalesce(passage(i - 1), passage(i))))
     )
-    span = 2 * WINDOW + 2
-    around = F.transform(
-        F.sequence(F.lit(0), F.lit(span - 1)),
-        lambda k: F.when(F.col("at") + k - WINDOW >= 0, line(F.col("at") + k - WINDOW)["hash"]),
+    about = lambda i, name: F.transform(
+        F.sequence(i - WINDOW, i + WINDOW + 1), lambda k: F.when((k >= 0) & (k < count), line(k)[name])
     )
-    return (
-        hashed.select("doc_id", "doc", "lines", "passages", F.posexplode("passages").alias("at", "x"))
-        .where(F.col("x").isNotNull() & (lowest(F.col("at")) | line(F.col("at"))["long"]))
-        .select(F.col("x").alias("passage"), "doc_id", "doc", "at", line(F.col("at"))["long"].alias("long"),
-                around.alias("around"))
+    made = F.transform(
+        F.filter(F.sequence(F.lit(0), count - 1), chosen),
+        lambda i: F.struct(passage(i).alias("passage"), i.alias("at"), line(i)["long"].alias("long"),
+                           about(i, "hash").alias("around"), about(i, "line").alias("numbers")),
     )
+    return docs.where(count > 0).select("doc_id", "doc", F.inline(made))
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
@@ -62,6 +61,7 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     """
     work = new_work_dir(docs.sparkSession, "repeated-lines")
     keyed = docs.select("doc_id", line_key().alias("doc"), _lines(F.col("text")).alias("lines"))
+    keyed = write_table(keyed, f"{work}/lines")
     marks = write_table(_fingerprints(keyed), f"{work}/fingerprints")
     first = write_table(
         marks.groupBy("passage").agg(
@@ -82,8 +82,8 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
         F.sequence(F.lit(0), F.lit(2 * WINDOW + 1)),
         lambda k: F.when(k < WINDOW, back(k)).otherwise((k <= end) | ahead(k)),
     )
-    gone = matches.select("doc", F.explode(F.transform(within, lambda k: F.col("at") + k - WINDOW)).alias("at"))
-    return gone.groupBy("doc").agg(F.collect_set("at").alias("removed"))
+    gone = matches.select("doc", F.explode(F.transform(within, lambda k: F.col("numbers")[k])).alias("line"))
+    return gone.groupBy("doc").agg(F.collect_set("line").alias("removed"))
 
 
 def line_key() -> Column:
@@ -98,14 +98,10 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     ``doc_id``, null ids first.
     """
     found = repeated_lines(docs).withColumnRenamed("doc", "_doc")
-    lines = F.filter(F.transform(F.split("text", "\n"), lambda x, i: F.struct(i.alias("i"), F.trim(x).alias("x"))),
-                     lambda s: F.length(s["x"]) > 0)
     joined = docs.withColumn("_key", line_key()).join(found, F.col("_key") == F.col("_doc"), "left")
-    gone = F.transform(F.col("removed"), lambda k: F.try_element_at(F.col("_lines"), (k + 1).cast("int"))["i"])
-    left = F.filter(F.split("text", "\n"), lambda x, i: ~F.array_contains(F.col("_gone"), i))
-    made = joined.withColumn("_lines", lines).withColumn("_gone", gone)
-    return made.withColumns({
-        "text": F.when(F.col("removed").isNull(), F.col("text")).otherwise(F.array_join(left, "\n")),
-        "n_lines": F.coalesce(F.size("_lines"), F.lit(0)),
+    left = F.filter(F.split("text", "\n"), lambda x, i: ~F.array_contains(F.col("removed"), i))
+    return joined.withColumns({
+        "n_lines": F.coalesce(F.size(F.filter(F.split("text", "\n"), lambda x: F.length(F.trim(x)) > 0)), F.lit(0)),
         "n_removed": F.when(F.col("removed").isNull(), 0).otherwise(F.size("removed")),
+        "text": F.when(F.col("removed").isNull(), F.col("text")).otherwise(F.array_join(left, "\n")),
     }).select(*[c for c in docs.columns if c not in ("n_lines", "n_removed")], "n_lines", "n_removed")
