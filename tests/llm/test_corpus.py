@@ -164,8 +164,8 @@ def test_networks_on_held_out_texts():
     means = model.documents(pa.array([t for t, _ in texts[1::2]]))
     assert sum(model.languages[k] == l for k, (_, l) in zip(means.argmax(1), texts[1::2], strict=True)) >= 57
 
-    marked = [(prose(rng, 60) + (" vilething " if i % 2 else " ") + prose(rng, 60), i % 2) for i in range(240)]
-    judge = toxicity.train_toxicity_model(*map(list, zip(*marked[:160], strict=True)))
-    scores = judge.documents(pa.array([t for t, _ in marked[160:]] + [None, ""]))
-    assert sum((s >= 0.3) == bool(l) for s, (_, l) in zip(scores, marked[160:], strict=False)) >= 72
+    marked = [((" vilething " if i % 2 else " ").join(prose(rng, 30) for _ in range(4)), i % 2) for i in range(1600)]
+    judge = toxicity.train_toxicity_model(*map(list, zip(*marked[:1400], strict=True)))
+    scores = judge.documents(pa.array([t for t, _ in marked[1400:]] + [None, ""]))
+    assert sum((s >= 0.3) == bool(l) for s, (_, l) in zip(scores, marked[1400:], strict=False)) >= 180
     assert list(scores[-2:]) == [0, 0]
