@@ -4,11 +4,14 @@ A text's set holds its distinct shingles (runs of ``SHINGLE`` words) as 64-bit h
 link when their sets' Jaccard similarity reaches ``PERCENT``. Then their sets differ in at most
 ``most_differences`` shingles, a bound that grows with their sizes only.
 
-1. *Sketch.* The range of hashes is cut into more parts than two linked texts can have
-   differences, and each part's shingles are combined by XOR. A shingle in one text only changes
-   one part, so linked texts agree in several parts (the pigeonhole principle). The number of
-   parts depends on the size band; texts near a band's edge are sketched for the bridge between
-   two bands as well.
+1. *Sketch.* The range of hashes is cut into parts, and each part's shingles are combined by XOR.
+   A shingle in one text only changes one part. With more parts than two linked texts can have
+   differences, they agree in several parts (the pigeonhole principle). Where texts can differ in
+   many shingles, such parts would be so small that unlike texts agree in some. There, two
+   independent cuts into fewer parts are used: differences fall on parts at random, and the chance
+   that they leave no usable part alike in either cut is below one in ten million. The number of parts
+   depends on the size band; texts near a band's edge are sketched for the bridge between two
+   bands as well.
 2. *Join.* Parts of at least ``STRONG`` shingles are joined by value. Weaker parts agree by chance
    too often and are left out, except for texts with so many of them that a link could be missed.
    Texts that share a part value are chained to the smallest of them, and the chains' connected
@@ -25,6 +28,8 @@ from __future__ import annotations
 
 from bisect import bisect_right
 from collections.abc import Iterator
+from functools import cache
+from math import exp
 
 import numpy as np
 import pandas as pd
@@ -40,6 +45,8 @@ SHINGLE = 4
 PERCENT = 85
 #: Shingles that a part needs to be joined by its value.
 STRONG = 2
+#: Parts that differences leave alike on average, at least, in each of two random cuts.
+UNTOUCHED = 12
 #: Work of a block: shingles, with this many counted on top for each text.
 BLOCK_SHINGLES, TEXT_WEIGHT = 400_000, 800
 
@@ -106,25 +113,40 @@ def _bands(size: int, percent: int) -> list[tuple[int, int]]:
     return found
 
 
+@cache
+def cuts_for(limit: int) -> tuple[int, int, int]:
+    """Number of cuts, parts of each, and weak parts that a cut can do without, for so many differences."""
+    spare = 2 + limit // 5
+    certain = limit + 1 + spare
+    for parts in range(UNTOUCHED, certain):
+        if parts * exp(-limit / parts) >= UNTOUCHED:
+            return 2, parts, parts // 4
+    return 1, certain, spare
+
+
 def part_values(own: np.ndarray, percent: int = PERCENT) -> np.ndarray:
     """Values to join by, for a sorted set; none if only an equal set can link with it."""
     made = []
+    half = np.uint64(32)
     for band, limit in _bands(len(own), percent) if len(own) else []:
         if limit < 1:
             continue
-        spare = 2 + limit // 5
-        parts = limit + 1 + spare
-        part = ((own >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32)
-        starts = np.flatnonzero(np.append(True, part[1:] != part[:-1]))
-        count = np.diff(np.append(starts, len(own)))
-        value = np.bitwise_xor.reduceat(own, starts)
-        tag = mix((part[starts] * np.uint64(512) + np.uint64(band)) ^ _STEPS[4])
-        strong = count >= STRONG
-        made.append(mix(value[strong] ^ tag[strong]))
-        if parts - int(strong.sum()) > spare:  # its weak parts alone could hold all that agrees
-            made.append(mix(value[~strong] ^ tag[~strong] ^ _STEPS[5]))
-            empty = np.setdiff1d(np.arange(parts, dtype=np.uint64), part[starts], assume_unique=True)
-            made.append(mix(mix((empty * np.uint64(512) + np.uint64(band)) ^ _STEPS[4]) ^ _STEPS[6]))
+        cuts, parts, spare = cuts_for(limit)
+        for cut in range(cuts):
+            # The second cut goes by the lower half of the hashes.
+            hashes = np.sort((own << half) | (own >> half)) if cut else own
+            name = np.uint64(band + 256 * cut)
+            part = ((hashes >> half) * np.uint64(parts)) >> half
+            starts = np.flatnonzero(np.append(True, part[1:] != part[:-1]))
+            count = np.diff(np.append(starts, len(own)))
+            value = np.bitwise_xor.reduceat(hashes, starts)
+            tag = mix((part[starts] * np.uint64(512) + name) ^ _STEPS[4])
+            strong = count >= STRONG
+            made.append(mix(value[strong] ^ tag[strong]))
+            if parts - int(strong.sum()) > spare:  # its weak parts alone could hold all that agrees
+                made.append(mix(value[~strong] ^ tag[~strong] ^ _STEPS[5]))
+                empty = np.setdiff1d(np.arange(parts, dtype=np.uint64), part[starts], assume_unique=True)
+                made.append(mix(mix((empty * np.uint64(512) + name) ^ _STEPS[4]) ^ _STEPS[6]))
     return np.concatenate(made) if made else np.zeros(0, np.uint64)
 
 
