@@ -11,8 +11,8 @@ Both steps are a ``min`` aggregation per vertex and a join back to the edges; th
 a logarithmic number of rounds, unlike label propagation, whose rounds grow with the
 diameter. The minima are written before they are joined, so adaptive execution sees two plain
 shuffles and can split the partition of a vertex that holds most of the links. Each round is
-written to the work folder, and the loop ends when a round changes no edge: every vertex then
-points at its component's smallest id.
+written to the work folder, and the loop ends when only stars are left: every vertex then points
+at its component's smallest id.
 """
 
 from __future__ import annotations
@@ -41,8 +41,10 @@ def _small_star(links: DataFrame, path: str) -> DataFrame:
     return _down(links.join(low, "a").select("b", "m").unionByName(low.select(F.col("a").alias("b"), "m")), "b", "m")
 
 
-def _fingerprint(links: DataFrame) -> tuple:
-    return tuple(links.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("a", "b"))).first())
+def _are_stars(links: DataFrame) -> bool:
+    """Whether every vertex has one parent only, and every parent none but itself."""
+    parents = links.select(F.col("a").alias("id"), "b").unionByName(links.select(F.col("b").alias("id"), "b"))
+    return parents.groupBy("id").agg(F.min("b").alias("low"), F.max("b").alias("high")).where("low != high").isEmpty()
 
 
 def connected_components(edges: DataFrame, work_dir: str | None = None) -> DataFrame:
@@ -50,12 +52,11 @@ def connected_components(edges: DataFrame, work_dir: str | None = None) -> DataF
     work_dir = work_dir or new_work_dir(edges.sparkSession, "components")
     edges = edges.where(F.col("src").isNotNull() & F.col("dst").isNotNull())
     links = write_table(_down(edges, "src", "dst"), f"{work_dir}/links-0")
-    before, now, k = None, _fingerprint(links), 0
-    while now != before and now[0]:
+    k = 0
+    while not _are_stars(links):
         k += 1
         large = write_table(_large_star(links, f"{work_dir}/large-{k}"), f"{work_dir}/large-{k}")
         links = write_table(_small_star(large, f"{work_dir}/links-{k}"), f"{work_dir}/links-{k}")
-        before, now = now, _fingerprint(links)
     roots = links.select(F.col("b").alias("id"), F.col("b").alias("component")).distinct()
     linked = links.select(F.col("a").alias("id"), F.col("b").alias("component")).unionByName(roots)
     alone = edges.where(F.col("src") == F.col("dst")).select(F.col("src").alias("id")).distinct().join(
