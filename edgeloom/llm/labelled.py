@@ -8,6 +8,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+#: Parts in which the rows of a label are thinned out before they meet.
+SAMPLE_PARTS = 64
+
 
 def is_held_out(doc_id: Column) -> Column:
     """Whether a document is kept for measuring: a fixed quarter of all ids, by checksum."""
@@ -17,13 +20,17 @@ def is_held_out(doc_id: Column) -> Column:
 def bounded_sample(labelled: DataFrame, label: str, per_label: int, seed: int) -> list:
     """At most ``per_label`` rows of each label, chosen by a hash of the text.
 
-    Spark keeps only that many rows of a label in every task before it shuffles them.
+    Spark keeps only that many rows of a label in every task before it shuffles them. They are
+    thinned out in ``SAMPLE_PARTS`` parts first, so the last step reads a bounded number of rows
+    however many tasks there are.
     """
-    order = Window.partitionBy(label).orderBy(F.xxhash64("text", F.lit(seed)), "text")
-    ranked = labelled.where(F.col(label).isNotNull() & (F.length("text") > 0)).withColumn(
-        "_rank", F.row_number().over(order)
+    rows = labelled.where(F.col(label).isNotNull() & (F.length("text") > 0)).withColumn(
+        "_part", F.pmod(F.xxhash64("text"), F.lit(SAMPLE_PARTS))
     )
-    return ranked.where(F.col("_rank") <= per_label).drop("_rank").orderBy(label, "text").collect()
+    for keys in ([label, "_part"], [label]):
+        order = Window.partitionBy(*keys).orderBy(F.xxhash64("text", F.lit(seed)), "text")
+        rows = rows.withColumn("_rank", F.row_number().over(order)).where(F.col("_rank") <= per_label).drop("_rank")
+    return rows.drop("_part").orderBy(label, "text").collect()
 
 
 def with_scores(docs: DataFrame, columns: str, score: Callable[[pa.Array], list[pa.Array]]) -> DataFrame:
