@@ -1,11 +1,13 @@
 """Documents that repeat benchmark items, found by latent semantic retrieval.
 
 Benchmark items are cut into passages and turned into TF-IDF vectors, with term frequencies
-counted over all documents. A randomised singular value decomposition of these vectors, summed
-up over Spark tasks, gives the latent space. Overlapping windows of every document are projected
-into it, and windows near a passage by cosine are candidates. A candidate is accepted if the
-longest common subsequence of words covers ``COPIED`` of the passage, or ``REWORDED`` of it and
-the item's answer, its last sentence, is there word for word.
+counted over all documents. Passages are taken in groups of ``DIMENSIONS``, and the singular value
+decomposition of a group's vectors gives its latent space. It has as many dimensions as the group
+has passages, so every passage keeps its whole vector. Overlapping windows of every document are
+projected into it. Candidates are windows near a passage by cosine, and those that hold ``HELD`` of
+its weight, whatever else they hold: a short item copied word for word always is one. A candidate
+is accepted if the longest common subsequence of words covers ``COPIED`` of the passage, or
+``REWORDED`` of it and the item's answer, its last sentence, is there word for word.
 
 Only terms that occur in benchmark items carry weight: others add nothing to any product with a
 passage. The items are the query set. They are handled in blocks of at most ``BLOCK_ITEMS``, so
@@ -26,24 +28,35 @@ from edgeloom.llm.text_arrays import NOT_ALPHANUMERIC, split_words, text_slices
 
 #: Words of a passage at most, words from one window to the next, and strides in a window.
 PASSAGE, STRIDE, STRIDES = 40, 10, 5
-#: Latent dimensions, and further ones that steady the decomposition.
-DIMENSIONS, SPARE = 96, 16
-#: Least cosine of a candidate window.
-NEAR = 0.65
+#: Passages that share a latent space, and its dimensions.
+DIMENSIONS = 96
+#: Least cosine of a candidate window, or least share of the passage's weight in it.
+NEAR, HELD = 0.65, 0.9
 COPIED, REWORDED = 0.8, 0.6
 BLOCK_ITEMS = 2000
 
 
+@dataclass
+class Space:
+    """The latent space of a group of passages."""
+
+    first: int  # the group's first passage
+    row: np.ndarray  # row of ``basis`` for each term; the last row is for all others
+    basis: np.ndarray  # (terms of the group + 1, dimensions), weighted
+    targets: np.ndarray  # (passages, dimensions), of length 1
+    weight: np.ndarray  # length of each passage's vector before that
+
+
 @dataclass
 class Passages:
-    """Passages of some benchmark items, and the latent space once it is fitted."""
+    """Passages of some benchmark items, and their latent spaces once they are fitted."""
 
     item: list  # item id of each passage
     words: list[np.ndarray]  # word hashes of each passage
     answer: list[np.ndarray]  # those of the item's last sentence
     terms: np.ndarray  # distinct hashes, sorted
     weight: np.ndarray = field(default_factory=lambda: np.zeros(0))
-    space: np.ndarray = field(default_factory=lambda: np.zeros(0))  # (terms, dimensions)
+    spaces: list[Space] = field(default_factory=list)
 
     def term_of(self, hashes: np.ndarray) -> np.ndarray:
         """Position of each word in ``terms``, or -1."""
@@ -53,12 +66,11 @@ class Passages:
         return np.where(self.terms[at] == hashes, at, -1)
 
     def vectors(self, first: int, last: int) -> np.ndarray:
-        """TF-IDF vectors of some passages, of length 1."""
+        """TF-IDF vectors of some passages."""
         rows = np.zeros((last - first, len(self.terms)), np.float32)
         for i in range(first, last):
             np.add.at(rows[i - first], self.term_of(self.words[i]), 1)
-        rows *= self.weight
-        return rows / np.maximum(np.linalg.norm(rows, axis=1, keepdims=True), 1e-9)
+        return rows * self.weight
 
 
 def read_passages(items: list[tuple[object, str | None]]) -> Passages:
@@ -105,31 +117,20 @@ def term_weights(docs: DataFrame, passages: Passages) -> np.ndarray:
     return np.log((counts[-1] + 1) / (counts[:-1] + 1)).astype(np.float32) + np.float32(0.05)
 
 
-def fit_space(docs: DataFrame, passages: Passages, rounds: int = 3, seed: int = 3) -> np.ndarray:
-    """The leading right singular vectors of the passages, by randomised subspace iteration.
-
-    Each round multiplies the current basis by the passages' Gram matrix. Tasks handle runs of
-    passages, and their sums of (terms x dimensions) are added up by term.
-    """
-    spark, count, terms = docs.sparkSession, len(passages.item), len(passages.terms)
-    width = min(DIMENSIONS + SPARE, count, terms)
-    basis = np.random.default_rng(seed).standard_normal((terms, width)).astype(np.float32)
-    step = 256
-
-    def multiply(batches: Iterator[pa.RecordBatch], basis: np.ndarray) -> Iterator[pa.RecordBatch]:
-        total = np.zeros_like(basis)
-        for batch in batches:
-            for first in batch.column(0).to_pylist():
-                own = passages.vectors(first, min(first + step, count))
-                total += own.T @ (own @ basis)
-        yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()], pa.binary())], names=["part"])
-
-    for _ in range(rounds):
-        starts = spark.range(0, count, step, numPartitions=min(8, -(-count // step)))
-        parts = starts.mapInArrow(lambda b, basis=basis: multiply(b, basis), "part binary").toLocalIterator()
-        total = sum(np.frombuffer(bytes(r["part"]), np.float32).reshape(basis.shape) for r in parts)
-        basis = np.linalg.qr(total)[0].astype(np.float32)
-    return basis[:, : min(DIMENSIONS, width)]
+def fit_spaces(passages: Passages) -> list[Space]:
+    """The latent space of every group of passages: all right singular vectors of the group."""
+    spaces, count = [], len(passages.item)
+    for first in range(0, count, DIMENSIONS):
+        own = passages.vectors(first, min(first + DIMENSIONS, count))
+        terms = np.flatnonzero(own.any(axis=0))
+        weight = np.maximum(np.linalg.norm(own, axis=1), 1e-9)
+        targets = own[:, terms] / weight[:, None]
+        basis = np.linalg.svd(targets, full_matrices=False)[2].T
+        row = np.full(len(passages.terms) + 1, len(terms), np.int32)
+        row[terms] = np.arange(len(terms))
+        weighted = np.concatenate([basis * passages.weight[terms, None], np.zeros((1, basis.shape[1]))])
+        spaces.append(Space(first, row, weighted.astype(np.float32), targets @ basis, weight))
+    return spaces
 
 
 def common_subsequence(passage: np.ndarray, text: np.ndarray) -> int:
@@ -156,11 +157,6 @@ def find_overlaps(texts: pa.Array, passages: Passages) -> list[tuple[int, int, f
     accepted = []
     if not passages.item:
         return accepted
-    space = np.concatenate([passages.space * passages.weight[:, None], np.zeros((1, passages.space.shape[1]))])
-    space = space.astype(np.float32)
-    targets = np.concatenate([passages.vectors(i, min(i + 256, len(passages.item))) @ passages.space
-                              for i in range(0, len(passages.item), 256)])
-    targets /= np.maximum(np.linalg.norm(targets, axis=1, keepdims=True), 1e-9)
     distinct = [set(words.tolist()) for words in passages.words]
     for part in text_slices(texts):
         found = split_words(part, NOT_ALPHANUMERIC)
@@ -171,32 +167,39 @@ def find_overlaps(texts: pa.Array, passages: Passages) -> list[tuple[int, int, f
             continue
         k = np.arange(len(doc)) - np.repeat(np.cumsum(strides) - strides, strides)
         start = found.bounds[doc] + k * STRIDE
-        sums = np.add.reduceat(space[passages.term_of(found.hashes)], start)
-        total = np.zeros((len(sums) + 1, sums.shape[1]), np.float64)
-        np.cumsum(sums, axis=0, out=total[1:])
         last = np.minimum(np.arange(len(doc)) + STRIDES, np.cumsum(strides)[doc])
-        windows = (total[last] - total[:-1]).astype(np.float32)
-        windows /= np.maximum(np.linalg.norm(windows, axis=1, keepdims=True), 1e-9)
+        # The terms of each stride; the last stride of a text is filled up with -1.
+        places = start[:, None] + np.arange(STRIDE)
+        terms = np.append(passages.term_of(found.hashes), -1)
+        terms = terms[np.where(places < found.bounds[doc + 1][:, None], places, len(terms) - 1)].T
         done = set()
-        for i in range(0, len(doc), 4096):
-            near = windows[i : i + 4096] @ targets.T
-            at, around = -1, set()
-            for w, p in np.argwhere(near >= NEAR).tolist():
-                d = int(doc[i + w])
-                if (d, p) in done:
-                    continue
-                if w != at:
-                    at, a = w, int(start[i + w])
-                    text = found.hashes[max(int(found.bounds[d]), a - PASSAGE) :
-                                        min(int(found.bounds[d + 1]), a + STRIDE * STRIDES + PASSAGE)]
-                    around = set(text.tolist())
-                words = passages.words[p]
-                if len(distinct[p] & around) < REWORDED * len(distinct[p]):
-                    continue
-                share = common_subsequence(words, text) / len(words)
-                if share >= COPIED or share >= REWORDED and _contains(text, passages.answer[p]):
-                    done.add((d, p))
-                    accepted.append((part.first + d, p, share))
+        for space in passages.spaces:
+            sums = np.zeros((len(doc), space.basis.shape[1]), np.float32)
+            for own in terms:
+                sums += space.basis[space.row[own]]
+            total = np.zeros((len(sums) + 1, sums.shape[1]), np.float64)
+            np.cumsum(sums, axis=0, out=total[1:])
+            windows = (total[last] - total[:-1]).astype(np.float32)
+            least = NEAR * np.maximum(np.linalg.norm(windows, axis=1, keepdims=True), 1e-9)
+            for i in range(0, len(doc), 4096):
+                near = windows[i : i + 4096] @ space.targets.T
+                at, around = -1, set()
+                for w, p in np.argwhere(near >= np.minimum(least[i : i + 4096], HELD * space.weight)).tolist():
+                    d, p = int(doc[i + w]), p + space.first
+                    if (d, p) in done:
+                        continue
+                    if w != at:
+                        at, a = w, int(start[i + w])
+                        text = found.hashes[max(int(found.bounds[d]), a - PASSAGE) :
+                                            min(int(found.bounds[d + 1]), a + STRIDE * STRIDES + PASSAGE)]
+                        around = set(text.tolist())
+                    words = passages.words[p]
+                    if len(distinct[p] & around) < REWORDED * len(distinct[p]):
+                        continue
+                    share = common_subsequence(words, text) / len(words)
+                    if share >= COPIED or share >= REWORDED and _contains(text, passages.answer[p]):
+                        done.add((d, p))
+                        accepted.append((part.first + d, p, share))
     return accepted
 
 
@@ -216,7 +219,7 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         passages = read_passages([tuple(r) for r in own.orderBy("item_id", "text").collect()])
         if passages.item:
             passages.weight = term_weights(docs, passages)
-            passages.space = fit_space(docs, passages)
+            passages.spaces = fit_spaces(passages)
 
         def search(batches: Iterator[pa.RecordBatch], passages: Passages = passages) -> Iterator[pa.RecordBatch]:
             for batch in batches:

@@ -156,6 +156,19 @@ def test_benchmark_overlap(spark):
     assert sorted((r.doc_id, r.item_id) for r in found.collect()) == [(1, 7), (2, 3)]
 
 
+def test_short_items_of_a_full_block_are_found(spark):
+    rng = random.Random(9)
+    tongues = [prose(rng, 3000, letters).split() for letters in ("abcdefgh", "ijklmnop", "qrstuvwx")]
+    odds = [1 / (k + 20) for k in range(3000)]
+    words = lambda tongue, n: " ".join(rng.choices(tongues[tongue % 3], odds, k=n))
+    items = [(i, words(i, rng.randint(16, 40))) for i in range(benchmark_overlap.BLOCK_ITEMS)]
+    short = [(i, t) for i, t in items if len(t.split()) < 20]
+    rows = [(i, f"{words(i + 1, rng.randint(40, 60))} {t} {words(i + 1, 50)}", "", "") for i, t in short]
+    found = benchmark_overlap.benchmark_overlaps(spark.createDataFrame(rows, DOCS),
+                                                 spark.createDataFrame(items, "item_id bigint, text string"))
+    assert {(i, i) for i, _ in short} <= {(r.doc_id, r.item_id) for r in found.collect()}
+
+
 def test_networks_on_held_out_texts():
     rng = random.Random(8)
     kinds = {"x": "abcde", "y": "defgh"}
