@@ -1,11 +1,9 @@
-"""Repeated runs of lines, found by winnowing and deleted after their first occurrence.
-
-Two lines in a row, or one long line, make a passage. Of every ``WINDOW`` passages in a row the
-one with the smallest hash is a fingerprint, so a run that two documents share has a fingerprint
-in both. Every fingerprint is joined with its first occurrence, in order of document and line,
-and the match is extended both ways while lines agree. ``WINDOW`` lines to each side are enough:
-a longer run has another fingerprint there. Each fingerprint meets one row only, so a line that is
-everywhere costs no more than others. All steps are built-in expressions.
+"""Repeated runs of lines, deleted after their first occurrence.
+
+Two lines in a row make a passage, and so does one long line. Every passage is joined with its
+first occurrence, in order of document and line, and the lines of later ones are deleted. A longer
+run consists of such passages, so it goes as a whole. Each passage meets one row only, so a line
+that is everywhere costs no more than others. All steps are built-in expressions.
 """
 
 from __future__ import annotations
@@ -15,8 +13,8 @@ from pyspark.sql import functions as F
 
 from edgeloom.storage import new_work_dir, write_table
 
-#: Passages of which one is a fingerprint, and words that make one line a passage.
-WINDOW, LONG_LINE = 2, 50
+#: Words that make one line a passage.
+LONG_LINE = 50
 
 
 def _lines(text: Column) -> Column:
@@ -29,29 +27,17 @@ def _lines(text: Column) -> Column:
     )
 
 
-def _fingerprints(docs: DataFrame) -> DataFrame:
-    """``passage, doc_id, doc, at, long, around, numbers``: chosen passages with the lines about them.
-
-    ``lines`` must be a stored column: it is looked up for every line.
-    """
-    count = F.size("lines")
-    line = lambda i: F.try_element_at(F.col("lines"), F.greatest(i + 1, F.lit(1)).cast("int"))
-    two = lambda i: F.when(i < count - 1, F.xxhash64(line(i)["hash"], line(i + 1)["hash"]))
-    passage = lambda i: F.when(line(i)["long"], line(i)["hash"]).otherwise(two(i))
-    chosen = lambda i: passage(i).isNotNull() & (
-        line(i)["long"]
-        | (passage(i) <= F.coalesce(passage(i + 1), passage(i)))
-        | ((i > 0) & (passage(i) < F.coalesce(passage(i - 1), passage(i))))
+def _passages(docs: DataFrame) -> DataFrame:
+    """``passage, doc_id, doc, at, numbers``: every passage, its place, and the numbers of its lines."""
+    two = F.arrays_zip(F.slice("lines", 1, F.greatest(F.size("lines") - 1, F.lit(0))).alias("a"),
+                       F.slice("lines", 2, F.size("lines")).alias("b"))
+    made = F.concat(
+        F.transform(two, lambda p: F.struct(F.xxhash64(p["a"]["hash"], p["b"]["hash"]).alias("passage"), p["a"]["line"].alias("at"),
+                                            F.array(p["a"]["line"], p["b"]["line"]).alias("numbers"))),
+        F.transform(F.filter("lines", lambda x: x["long"]), lambda x: F.struct(
+            x["hash"].alias("passage"), x["line"].alias("at"), F.array(x["line"]).alias("numbers"))),
     )
-    about = lambda i, name: F.transform(
-        F.sequence(i - WINDOW, i + WINDOW + 1), lambda k: F.when((k >= 0) & (k < count), line(k)[name])
-    )
-    made = F.transform(
-        F.filter(F.sequence(F.lit(0), count - 1), chosen),
-        lambda i: F.struct(passage(i).alias("passage"), i.alias("at"), line(i)["long"].alias("long"),
-                           about(i, "hash").alias("around"), about(i, "line").alias("numbers")),
-    )
-    return docs.where(count > 0).select("doc_id", "doc", F.inline(made))
+    return docs.where(F.size("lines") > 0).select("doc_id", "doc", F.inline(made))
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
@@ -62,27 +48,14 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     work = new_work_dir(docs.sparkSession, "repeated-lines")
     keyed = docs.select("doc_id", line_key().alias("doc"), _lines(F.col("text")).alias("lines"))
     keyed = write_table(keyed, f"{work}/lines")
-    marks = write_table(_fingerprints(keyed), f"{work}/fingerprints")
+    passages = write_table(_passages(keyed), f"{work}/passages")
     first = write_table(
-        marks.groupBy("passage").agg(
-            F.min(F.struct("doc_id", "doc", "at", "around")).alias("first"), F.count(F.lit(1)).alias("seen")
-        ).where("seen > 1"),
+        passages.groupBy("passage").agg(F.min(F.struct("doc_id", "doc", "at")).alias("first"), F.count(F.lit(1)).alias("seen"))
+        .where("seen > 1").drop("seen"),
         f"{work}/first",
     )
-    same = F.transform(F.arrays_zip(F.col("around").alias("a"), F.col("first.around").alias("b")),
-                       lambda p: F.coalesce(p["a"] == p["b"], F.lit(False)))
-    matches = marks.join(first, "passage").where(
-        (F.col("doc") != F.col("first.doc")) | (F.col("at") != F.col("first.at"))
-    ).withColumn("same", same)
-    # Lines of the passage itself, then those to each side up to the first that differs.
-    end = F.when(F.col("long"), WINDOW).otherwise(WINDOW + 1)
-    ahead = lambda k: F.forall(F.slice("same", WINDOW + 1, k - WINDOW + 1), lambda x: x)
-    back = lambda k: F.forall(F.slice("same", k + 1, F.lit(WINDOW) - k), lambda x: x)
-    within = F.filter(
-        F.sequence(F.lit(0), F.lit(2 * WINDOW + 1)),
-        lambda k: F.when(k < WINDOW, back(k)).otherwise((k <= end) | ahead(k)),
-    )
-    gone = matches.select("doc", F.explode(F.transform(within, lambda k: F.col("numbers")[k])).alias("line"))
+    again = passages.join(first, "passage").where((F.col("doc") != F.col("first.doc")) | (F.col("at") != F.col("first.at")))
+    gone = again.select("doc", F.explode("numbers").alias("line"))
     return gone.groupBy("doc").agg(F.collect_set("line").alias("removed"))
 
 

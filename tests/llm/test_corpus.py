@@ -125,6 +125,15 @@ def test_repeated_runs_of_lines(spark):
     assert (got[2].text, got[4].text, got[5].text) == ("own line", "second", None)
 
 
+def test_every_repeated_pair_of_lines_goes(spark):
+    rng = random.Random(12)
+    pairs = [[prose(rng, n), prose(rng, n)] for n in [30] * 40 + [6] * 40]
+    own = lambda: [prose(rng, 8) for _ in range(3)]
+    rows = [(100 * again + k, "\n".join([*own(), *pair, *own()]), "", "") for again in (0, 1) for k, pair in enumerate(pairs)]
+    got = repeated_lines.drop_repeated_lines(spark.createDataFrame(rows, DOCS)).collect()
+    assert {r.doc_id: r.n_removed for r in got} == {i: 2 * (i >= 100) for i, *_ in rows}
+
+
 def test_surrogates(spark):
     rows = [(1, "write to ann.lee@site.example.com or +1 (602) 555-9039", "", ""),
             (2, "ann.lee@site.example.com, 10.20.30.40; Mrs Anna Smith and Mr John Smith", "", ""), (3, None, "", ""), (4, "", "", "")]
