@@ -17,12 +17,18 @@ EMAIL = r"[A-Za-z0-9._%+-]{1,64}@[A-Za-z0-9-]{1,63}(?:\.[A-Za-z0-9-]{1,63})+"
 ADDRESS = r"(?<![\d.])(?:\d{1,3}\.){3}\d{1,3}(?![\d.])"
 PHONE = r"\+\d{1,3}[ -]?\(?\d{2,4}\)?(?:[ -]?\d{2,4}){2,3}(?!\d)"
 CARD = r"(?<![\dA-Za-z])\d{4}[ -]?\d{4}[ -]?\d{4}[ -]?\d{4}(?![\dA-Za-z])"
-CREDENTIAL = r"(?<![A-Za-z0-9])AKIA[A-Z0-9]{16}(?![A-Za-z0-9])|(?<=(?:password|token|secret|api_key) ?[=:] ?\"?)[A-Za-z0-9_-]{12,64}"
+ACCESS_KEY = r"(?<![A-Za-z0-9])AKIA[A-Z0-9]{16}(?![A-Za-z0-9])"
+#: A secret reaches to its closing quote or white space, without punctuation after it. Marks that
+#: only fill a place, such as a row of stars, are none.
+LABEL = r"(?:password|token|secret|api_key) ?[=:] ?"
+FILLED = r"(?=(?:[._=*-]*+[^\s\"'._=*-]){6})"
+SECRET = (rf"(?<=[=: \"'])(?:(?<={LABEL}')(?=[^\s']{{12}}){FILLED}[^\s']+(?<![.,;:!?)\]}}])"
+          rf"|(?<={LABEL}\"?)(?=[^\s\"'][^\s\"]{{11}}){FILLED}[^\s\"]+(?<![.,;:!?)\]}}]))")
 MAN, WOMAN = r"(?<=\b(?:Mr|Herr|Sr|M)\.? )", r"(?<=\b(?:Mrs|Ms|Frau|Sra|Mme)\.? )"
 NAME = r"\p{Lu}\p{Ll}{1,30} \p{Lu}\p{Ll}{1,30}"
 RUSSIAN_MAN, RUSSIAN_WOMAN = r"(?<=\bгосподин )", r"(?<=\bгоспожа )"
 
-ENTITY = "|".join([EMAIL, CREDENTIAL, ADDRESS, PHONE, CARD, f"(?:{MAN}|{WOMAN}|{RUSSIAN_MAN}|{RUSSIAN_WOMAN}){NAME}"])
+ENTITY = "|".join([SECRET, EMAIL, ACCESS_KEY, ADDRESS, PHONE, CARD, f"(?:{MAN}|{WOMAN}|{RUSSIAN_MAN}|{RUSSIAN_WOMAN}){NAME}"])
 
 #: Surrogate names by gender and script; gender follows the form of address.
 GIVEN = {
@@ -41,8 +47,11 @@ def _pick(values: list[str], number: Column) -> Column:
     return F.element_at(F.array(*map(F.lit, values)), (F.pmod(number, F.lit(len(values))) + 1).cast("int"))
 
 
-def _same_format(text: Column, key: Column) -> Column:
-    """Digits become digits and letters letters of the same case, drawn by key; the rest stays."""
+def _same_format(text: Column, key: Column, stays: str = "[^0-9A-Za-z]") -> Column:
+    """Digits become digits and letters letters of the same case, drawn by key.
+
+    Of other characters, those that match ``stays`` stay, and the rest become small letters.
+    """
     digits, lower, upper = "0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
     hexadecimal = text.rlike("^[0-9a-f]+$")
 
@@ -50,7 +59,7 @@ def _same_format(text: Column, key: Column) -> Column:
         letter, number = F.substring(text, i, F.lit(1)), F.xxhash64(key, i)
         of = lambda kind: F.substring(F.lit(kind), (F.pmod(number, F.lit(len(kind))) + 1).cast("int"), F.lit(1))
         return (F.when(letter.rlike("[0-9]"), of(digits)).when(letter.rlike("[a-z]"), F.when(hexadecimal, of(lower[:6])).otherwise(of(lower)))
-                .when(letter.rlike("[A-Z]"), of(upper)).otherwise(letter))
+                .when(letter.rlike("[A-Z]"), of(upper)).when(letter.rlike(stays), letter).otherwise(of(lower)))
 
     drawn = F.transform(F.sequence(F.lit(1), F.length(text)), draw)
     return F.when(F.length(text) > 0, F.array_join(drawn, "")).otherwise(text)
@@ -72,7 +81,8 @@ def _surrogate(entity: Column, address: Column, key: Column) -> Column:
     """The surrogate that ``key`` draws for an entity; ``address`` is its gender, if it is a name."""
     octets = F.array_join(F.transform(F.sequence(F.lit(1), F.lit(4)), lambda i: (F.pmod(F.xxhash64(key, i), F.lit(254)) + 1).cast("string")), ".")
     local, domain = F.substring_index(entity, "@", 1), F.substring_index(entity, "@", -1)
-    ending = F.concat(F.lit("."), F.substring_index(domain, ".", -1))
+    last = F.substring_index(domain, ".", -1)
+    ending = F.concat(F.lit("."), F.when(last.rlike("^[A-Za-z]{2,10}$"), last).otherwise(_same_format(last, key)))
     host = F.expr("substring(substring_index(entity, '@', -1), 1, length(substring_index(entity, '@', -1)) - length(substring_index(entity, '.', -1)) - 1)")
     email = F.concat(_same_format(local, key), F.lit("@"), _same_format(host, F.xxhash64(key)), ending)
     country = F.regexp_extract(entity, r"^\+\d{1,3}", 0)
@@ -85,10 +95,10 @@ def _surrogate(entity: Column, address: Column, key: Column) -> Column:
         return F.concat(given, F.lit(" "), family)
 
     key_id = F.concat(F.lit("AKIA"), _same_format(F.substring(entity, 5, 100), key))
-    return (F.when(entity.contains("@"), email).when(entity.rlike(rf"^{ADDRESS}$"), octets).when(entity.startswith("+"), phone)
+    return (F.when(entity.rlike(f"^{EMAIL}$"), email).when(entity.rlike(rf"^{ADDRESS}$"), octets).when(entity.rlike(f"^{PHONE}$"), phone)
             .when(address.isNotNull(), F.when(cyrillic, name("cyrillic")).otherwise(name("latin")))
             .when(entity.rlike(f"^{CARD}$"), _with_check_digit(_same_format(entity, key)))
-            .when(entity.rlike("^AKIA[A-Z0-9]{16}$"), key_id).otherwise(_same_format(entity, key)))
+            .when(entity.rlike("^AKIA[A-Z0-9]{16}$"), key_id).otherwise(_same_format(entity, key, "[._=*-]")))
 
 
 def surrogate_table(entities: DataFrame, secret: str) -> DataFrame:

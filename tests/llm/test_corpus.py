@@ -146,6 +146,20 @@ def test_surrogates(spark):
     assert [got[k].n_entities for k in (1, 2, 3, 4)] == [2, 4, 0, 0] and got[3].text is None
 
 
+def test_whole_secrets_are_replaced(spark):
+    # These secrets are made up for the test.
+    secrets = ["eyJhbGciOiJI.eyJzdWIiOiIxMjM0.SflKxwRJSMeKKF2QT4", "q7Rt" * 40, "p@ss.word!Xy99/Zw+Kd", "пароль-Очень-Длинный"]
+    forms = ['token="{}" end', "secret: {}, end", "password='{}' end", "api_key={}"]
+    rows = [(10 * i + k, form.format(s), "", "") for i, s in enumerate(secrets) for k, form in enumerate(forms)]
+    rows.append((99, "password: ****************", "", ""))
+    got = {r.doc_id: r for r in surrogates.replace_personal_data(spark.createDataFrame(rows, DOCS), "key").collect()}
+    for i, secret in enumerate(secrets):
+        made = {re.fullmatch(re.escape(form).replace(r"\{\}", "(.*)"), got[10 * i + k].text)[1] for k, form in enumerate(forms)}
+        assert len(made) == 1 and len(made := made.pop()) == len(secret)
+        assert not set(re.findall(r"\w{4,}", secret)) & set(re.findall(r"\w{4,}", made))
+    assert got[99].n_entities == 0
+
+
 def test_licences():
     found = lambda text: [m[0] for m in licences.match_rules([s[0] for s in licences.licence_sentences(text)])]
     mit = "\n".join(licences.SENTENCES[k][0] for k in ("mit-title", "mit-grant", "mit-keep-notice", "as-is"))
