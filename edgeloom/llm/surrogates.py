@@ -15,8 +15,25 @@ from edgeloom.storage import new_work_dir, write_table
 
 EMAIL = r"[A-Za-z0-9._%+-]{1,64}@[A-Za-z0-9-]{1,63}(?:\.[A-Za-z0-9-]{1,63})+"
 ADDRESS = r"(?<![\d.])(?:\d{1,3}\.){3}\d{1,3}(?![\d.])"
-PHONE = r"\+\d{1,3}[ -]?\(?\d{2,4}\)?(?:[ -]?\d{2,4}){2,3}(?!\d)"
-CARD = r"(?<![\dA-Za-z])\d{4}[ -]?\d{4}[ -]?\d{4}[ -]?\d{4}(?![\dA-Za-z])"
+#: Phone numbers with a country code, and in national formats: North American, with a leading 0,
+#: Russian and Spanish.
+PHONE = "(?:" + "|".join([
+    r"\+\d{1,3}[ .-]?\(?\d{2,4}\)?(?:[ .-]?\d{2,4}){2,3}",
+    r"\+\d{1,3}[ .-]?(?:\(0\) ?)?\d(?:[ .-]?\d{2}){4}",
+    r"(?<![\w.,+-])(?=[(\d])(?:" + "|".join([
+        r"(?:1[ .-])?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}",
+        r"\(0\d{1,4}\) ?\d{3,8}(?:[ -]\d{2,4}){0,2}",
+        r"0[1-9](?:(?: \d{2}){4}|(?:\.\d{2}){4}|(?:-\d{2}){4}|\d{8})",
+        r"0\d{2,4}[ -]\d{3,4}[ -]\d{3,4}",
+        r"0\d{1,4}[ /.-]\d{5,8}",
+        r"0[1-9]\d{8,10}",
+        r"8[ -]?\(?\d{3}\)?[ -]?\d{3}[ -]?\d{2}[ -]?\d{2}",
+        r"[6-9]\d{2}(?: \d{2}){3}|9\d \d{3} \d{2} \d{2}",
+    ]) + ")",
+]) + r")(?!\d)"
+#: Card numbers: any 16 digits in fours, and 13 to 19 digits if their check digit is right.
+FOURS = r"\d{4}[ -]?\d{4}[ -]?\d{4}[ -]?\d{4}(?:[ -]\d{3})?"
+CARD = rf"(?<![\dA-Za-z])(?:{FOURS}|\d{{4}}[ -]?\d{{6}}[ -]?\d{{4,5}}|\d{{13,19}})(?![\dA-Za-z])"
 ACCESS_KEY = r"(?<![A-Za-z0-9])AKIA[A-Z0-9]{16}(?![A-Za-z0-9])"
 #: A secret reaches to its closing quote or white space, without punctuation after it. Marks that
 #: only fill a place, such as a row of stars, are none.
@@ -28,7 +45,7 @@ MAN, WOMAN = r"(?<=\b(?:Mr|Herr|Sr|M)\.? )", r"(?<=\b(?:Mrs|Ms|Frau|Sra|Mme)\.?
 NAME = r"\p{Lu}\p{Ll}{1,30} \p{Lu}\p{Ll}{1,30}"
 RUSSIAN_MAN, RUSSIAN_WOMAN = r"(?<=\bгосподин )", r"(?<=\bгоспожа )"
 
-ENTITY = "|".join([SECRET, EMAIL, ACCESS_KEY, ADDRESS, PHONE, CARD, f"(?:{MAN}|{WOMAN}|{RUSSIAN_MAN}|{RUSSIAN_WOMAN}){NAME}"])
+ENTITY = "|".join([SECRET, EMAIL, ACCESS_KEY, ADDRESS, CARD, PHONE, f"(?<= )(?:{MAN}|{WOMAN}|{RUSSIAN_MAN}|{RUSSIAN_WOMAN}){NAME}"])
 
 #: Surrogate names by gender and script; gender follows the form of address.
 GIVEN = {
@@ -85,8 +102,8 @@ def _surrogate(entity: Column, address: Column, key: Column) -> Column:
     ending = F.concat(F.lit("."), F.when(last.rlike("^[A-Za-z]{2,10}$"), last).otherwise(_same_format(last, key)))
     host = F.expr("substring(substring_index(entity, '@', -1), 1, length(substring_index(entity, '@', -1)) - length(substring_index(entity, '.', -1)) - 1)")
     email = F.concat(_same_format(local, key), F.lit("@"), _same_format(host, F.xxhash64(key)), ending)
-    country = F.regexp_extract(entity, r"^\+\d{1,3}", 0)
-    phone = F.concat(country, _same_format(F.expr(r"regexp_replace(entity, '^\\+[0-9]{1,3}', '')"), key))
+    code = r"^(?:\+\d{1,3}|\(?0|8(?=\D?\(?\d{3}\D?\d{3}\D?\d{2}\D?\d{2}$))"
+    phone = F.concat(F.regexp_extract(entity, code, 0), _same_format(F.regexp_replace(entity, code, ""), key))
     cyrillic = entity.rlike(r"\p{IsCyrillic}")
 
     def name(script: str) -> Column:
@@ -139,6 +156,9 @@ def replace_personal_data(docs: DataFrame, secret: str) -> DataFrame:
     before = lambda titles: F.exists(F.array(*map(F.lit, titles)), lambda t: F.contains(F.col("text"), F.concat(t, F.lit(" "), F.col("entity"))))
     address = F.when(F.col("entity").rlike(rf"^{NAME}$"), F.when(
         before(["Mrs", "Mrs.", "Ms", "Ms.", "Frau", "Sra", "Sra.", "Mme", "Mme.", "госпожа"]), "f").otherwise("m"))
+    # Other numbers can look like a card's.
+    card = ~F.col("entity").rlike(f"^{CARD}$") | F.col("entity").rlike(f"^{FOURS}$")
+    each = each.where(card | F.call_function("luhn_check", F.regexp_replace("entity", "[^0-9]", "")))
     each = write_table(each.select("_doc", "entity", address.alias("address")), f"{new_work_dir(docs.sparkSession, 'entities')}/found")
     table = surrogate_table(each.groupBy("entity").agg(F.min("address").alias("address")), secret)
     swaps = each.select("_doc", "entity").distinct().join(table, "entity").groupBy("_doc").agg(
@@ -146,10 +166,10 @@ def replace_personal_data(docs: DataFrame, secret: str) -> DataFrame:
     )
     joined = docs.withColumn("_key", F.xxhash64("doc_id", "text")).join(swaps, F.col("_key") == F.col("_doc"), "left")
     between, entities = F.split("text", ENTITY, -1), F.regexp_extract_all("text", F.lit(ENTITY), F.lit(0))
-    pieces = F.zip_with(between, F.transform(entities, lambda e: F.element_at(F.col("_swaps"), e)),
+    pieces = F.zip_with(between, F.transform(entities, lambda e: F.coalesce(F.try_element_at(F.col("_swaps"), e), e)),
                         lambda a, b: F.concat(a, F.coalesce(b, F.lit(""))))
     swapped = F.col("_swaps").isNotNull()
     return joined.withColumns({
-        "n_entities": F.when(swapped, F.size(entities)).otherwise(0),
+        "n_entities": F.when(swapped, F.size(F.filter(entities, lambda e: F.map_contains_key(F.col("_swaps"), e)))).otherwise(0),
         "text": F.when(swapped, F.array_join(pieces, "")).otherwise(F.col("text")),
     }).select(*[c for c in docs.columns if c != "n_entities"], "n_entities")

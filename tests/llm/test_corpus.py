@@ -160,6 +160,23 @@ def test_whole_secrets_are_replaced(spark):
     assert got[99].n_entities == 0
 
 
+def test_national_phones_and_all_card_lengths(spark):
+    # These numbers are made up for the test, or are the card companies' own test numbers.
+    phones = ["(602) 555-9039", "602-555-9039", "602.555.9039", "1-800-555-0199", "0171 2345678", "030/12345678", "(030) 1234567",
+              "020 7946 0958", "01 42 68 53 00", "+33 1 42 68 53 00", "8 (495) 123-45-67", "612 34 56 78", "+1 (602) 555-9039"]
+    cards = ["378282246310005", "3782 822463 10005", "30569309025904", "4222222222222", "4111 1111 1111 1111", "6304000000000000000"]
+    others = ["4222222222223", "378282246310006", "04-05-2021 10:30", "1 234 567", "2021-04-05", "3.14159265", "12 345 678 901"]
+    rows = [(i, f"see {x} or a@b.example", "", "") for i, x in enumerate(phones + cards + others)]
+    got = {r.doc_id: r for r in surrogates.replace_personal_data(spark.createDataFrame(rows, DOCS), "key").collect()}
+    for i, x in enumerate(phones + cards + others):
+        made = re.fullmatch("see (.*) or .*", got[i].text)[1]
+        assert (made != x, got[i].n_entities) == ((False, 1) if x in others else (True, 2)), (x, made)
+        assert re.sub(r"\d", "0", made) == re.sub(r"\d", "0", x)
+        if x in cards:
+            digits = [int(d) for d in made if d.isdigit()][::-1]
+            assert (sum(digits[::2]) + sum(sum(divmod(2 * d, 10)) for d in digits[1::2])) % 10 == 0
+
+
 def test_licences():
     found = lambda text: [m[0] for m in licences.match_rules([s[0] for s in licences.licence_sentences(text)])]
     mit = "\n".join(licences.SENTENCES[k][0] for k in ("mit-title", "mit-grant", "mit-keep-notice", "as-is"))
