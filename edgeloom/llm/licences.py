@@ -4,7 +4,7 @@ A text is cut at sentence and line ends. Stretches between such cuts are normali
 words only) and looked up among known licence sentences. The identifiers found, in order, are then
 matched against rules: each rule is a sequence of identifiers that must follow one another, with
 at most ``GAP`` other licence sentences between two of them. The longest rule wins where several
-fit, so a full licence text isn't reported as its parts.
+fit, so a full licence text isn't reported as its parts. Sentences between are matched on their own.
 """
 
 from __future__ import annotations
@@ -94,23 +94,30 @@ def licence_sentences(text: str) -> list[tuple[str, int, int]]:
 
 
 def match_rules(names: list[str]) -> list[tuple[str, int, int]]:
-    """``(licence, first, last)``: positions in ``names`` that each recognised rule spans."""
-    made, i = [], 0
-    while i < len(names):
+    """``(licence, first, last)``: positions in ``names`` that each recognised rule spans.
+
+    A rule uses up the sentences it matched. Those in its gaps can belong to other licences. It
+    doesn't reach past another start of its own.
+    """
+    made, used = [], set()
+    for i in range(len(names)):
+        if i in used:
+            continue
         best = None
         for licence, rule in RULES:
-            at = i - 1
-            for k, name in enumerate(rule):
-                reach = range(i, i + 1) if k == 0 else range(at + 1, min(at + 2 + GAP, len(names)))
-                at = next((x for x in reach if names[x] == name), None)
-                if at is None:
+            places = [i] if names[i] == rule[0] else []
+            for name in rule[1:] if places else []:
+                at = places[-1]
+                reach = range(at + 1, min(at + 2 + GAP, len(names)))
+                found = next((x for x in reach if x not in used and names[x] in (name, rule[0])), None)
+                if found is None or names[found] != name:
                     break
-            else:
-                if best is None or len(rule) > best[0]:
-                    best = (len(rule), licence, at)
+                places.append(found)
+            if len(places) == len(rule) and (best is None or len(rule) > len(best[1])):
+                best = (licence, places)
         if best:
-            made.append((best[1], i, best[2]))
-        i = best[2] + 1 if best else i + 1
+            used.update(best[1])
+            made.append((best[0], i, best[1][-1]))
     return made
 
 

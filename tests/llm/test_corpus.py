@@ -184,6 +184,13 @@ def test_licences():
     assert found("no licence is named here") == [] == found("")
 
 
+def test_licences_between_sentences_of_another():
+    names = ["apache-notice", "mit-notice", "apache-notice", "apache-limits"]
+    assert licences.match_rules(names) == [("Apache-2.0", 0, 0), ("MIT", 1, 1), ("Apache-2.0", 2, 3)]
+    names = ["apache-notice", "mit-notice", "apache-limits", "mit-notice"]
+    assert licences.match_rules(names) == [("Apache-2.0", 0, 2), ("MIT", 1, 1), ("MIT", 3, 3)]
+
+
 def test_benchmark_overlap(spark):
     rng = random.Random(6)
     items = [(i, prose(rng, 30) + ". " + prose(rng, 8) + ".") for i in range(20)] + [(99, None)]
