@@ -19,6 +19,15 @@ from pyspark.sql import functions as F
 
 GAP = 2
 
+
+def _gnu_grants(family: str, terms: str) -> list[str]:
+    """The grant in notices of the GNU licences, for programs and libraries."""
+    return [f"This {work} is free software; you can redistribute it and/or modify it under the terms of the GNU {family} {terms}"
+            for work in ("program", "library", "software")]
+
+
+_OR_LATER = "as published by the Free Software Foundation; either version {} of the License, or (at your option) any later version."
+
 #: Known sentences of licences and notices, by identifier.
 SENTENCES = {
     "mit-notice": ["Released under the MIT License.", "Licensed under the MIT License.", "This project is licensed under the MIT License."],
@@ -41,6 +50,21 @@ SENTENCES = {
     "cc-by-notice": ["Licensed under CC BY 4.0.", "This work is licensed under a Creative Commons Attribution 4.0 International License."],
     "cc-by-sa-notice": ["Licensed under CC BY-SA 4.0.", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."],
     "cc-by-nc-notice": ["Licensed under CC BY-NC 4.0.", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."],
+    "lgpl21-grant": _gnu_grants("Lesser General Public License", _OR_LATER.format("2.1")),
+    "lgpl21-notice": ["Licensed under the GNU Lesser General Public License v2.1.", "Licensed under the GNU Lesser General Public License, version 2.1.", "This work is licensed under the GNU Lesser General Public License, version 2.1."],
+    "lgpl3-grant": _gnu_grants("Lesser General Public License", _OR_LATER.format("3")),
+    "lgpl3-notice": ["Licensed under the GNU Lesser General Public License v3.0.", "Licensed under the GNU Lesser General Public License, version 3.", "This work is licensed under the GNU Lesser General Public License, version 3."],
+    "agpl3-grant": _gnu_grants("Affero General Public License", _OR_LATER.format("3")),
+    "agpl3-notice": ["Licensed under the GNU Affero General Public License v3.0.", "Licensed under the GNU Affero General Public License, version 3.", "This work is licensed under the GNU Affero General Public License, version 3."],
+    "gpl2-grant": [*_gnu_grants("General Public License", "version 2 as published by the Free Software Foundation."),
+                   *_gnu_grants("General Public License", "as published by the Free Software Foundation; version 2 of the License.")],
+    "gpl2-notice": ["Licensed under the GNU General Public License v2.0.", "Licensed under the GNU General Public License, version 2.", "This work is licensed under the GNU General Public License, version 2."],
+    "isc-notice": ["ISC License", "Licensed under the ISC License.", "Released under the ISC License.", "This project is licensed under the ISC License."],
+    "isc-grant": [f"Permission to use, copy, modify, {and_} distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies." for and_ in ("and", "and/or")],
+    "cc0-notice": ["CC0 1.0 Universal", "Licensed under CC0 1.0.", "This work is licensed under CC0 1.0 Universal.", "This work is dedicated to the public domain under CC0 1.0."],
+    "cc0-waiver": ["To the extent possible under law, the author(s) have dedicated all copyright and related and neighboring rights to this software to the public domain worldwide."],
+    "unlicense-notice": ["The Unlicense", "Released under the Unlicense.", "Licensed under the Unlicense.", "This project is licensed under the Unlicense."],
+    "unlicense-grant": ["This is free and unencumbered software released into the public domain."],
 }
 
 #: Licences (SPDX identifiers) with the sentence sequences that establish them.
@@ -54,12 +78,19 @@ RULES = [
     ("BSD-3-Clause", ["bsd-grant", "bsd-source", "bsd-binary", "bsd-names"]),
     ("MPL-2.0", ["mpl2-notice"]), ("CC-BY-4.0", ["cc-by-notice"]), ("CC-BY-SA-4.0", ["cc-by-sa-notice"]),
     ("CC-BY-NC-4.0", ["cc-by-nc-notice"]),
+    ("LGPL-2.1-or-later", ["lgpl21-grant"]), ("LGPL-2.1-only", ["lgpl21-notice"]),
+    ("LGPL-3.0-or-later", ["lgpl3-grant"]), ("LGPL-3.0-only", ["lgpl3-notice"]),
+    ("AGPL-3.0-or-later", ["agpl3-grant"]), ("AGPL-3.0-only", ["agpl3-notice"]),
+    ("GPL-2.0-only", ["gpl2-grant"]), ("GPL-2.0-only", ["gpl2-grant", "gpl-hope"]), ("GPL-2.0-only", ["gpl2-notice"]),
+    ("ISC", ["isc-notice"]), ("ISC", ["isc-grant"]), ("ISC", ["isc-notice", "isc-grant"]),
+    ("CC0-1.0", ["cc0-notice"]), ("CC0-1.0", ["cc0-waiver"]), ("CC0-1.0", ["cc0-notice", "cc0-waiver"]),
+    ("Unlicense", ["unlicense-notice"]), ("Unlicense", ["unlicense-grant"]), ("Unlicense", ["unlicense-notice", "unlicense-grant"]),
 ]
 
 _WORD = re.compile(r"[a-z0-9]+")
 _CUT = re.compile(r"(?<=[.;:!?])\s+|\s*\n\s*")
 #: Words of which every known sentence holds one; texts without them need no closer look.
-HINT = r"(?i)licen[sc]e|permission|warrant|redistribut|copyright"
+HINT = r"(?i)licen[sc]e|permission|warrant|redistribut|copyright|public domain|cc0|cc by"
 
 
 @cache

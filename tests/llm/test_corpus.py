@@ -191,6 +191,15 @@ def test_licences_between_sentences_of_another():
     assert licences.match_rules(names) == [("Apache-2.0", 0, 2), ("MIT", 1, 1), ("MIT", 3, 3)]
 
 
+def test_every_licence_sentence_is_recognised():
+    wanted = {"LGPL-2.1-or-later", "LGPL-3.0-or-later", "AGPL-3.0-or-later", "GPL-2.0-only", "ISC", "CC0-1.0", "Unlicense"}
+    assert wanted <= {licence for licence, _ in licences.RULES}
+    for name, texts in licences.SENTENCES.items():
+        for text in texts:
+            assert re.search(licences.HINT, text), text
+            assert [s[0] for s in licences.licence_sentences(f"Some code.\n{text}\nMore.")] == [name]
+
+
 def test_benchmark_overlap(spark):
     rng = random.Random(6)
     items = [(i, prose(rng, 30) + ". " + prose(rng, 8) + ".") for i in range(20)] + [(99, None)]
