@@ -106,7 +106,8 @@ def _bands(size: int, percent: int) -> list[tuple[int, int]]:
     """
     b = bisect_right(BAND_EDGES, size) - 1
     found = [(2 * b, most_differences(2 * (BAND_EDGES[b + 1] - 1), percent))]
-    for k in (b, b + 1):
+    # The lower the percentage, the more edges lie between two sizes that can link.
+    for k in range(1, bisect_right(BAND_EDGES, 100 * size // percent)):
         below = BAND_EDGES[k] - 1
         if percent * BAND_EDGES[k] <= 100 * size and percent * size <= 100 * below:
             found.append((2 * k + 1, most_differences(below + 100 * below // percent, percent)))

@@ -89,6 +89,13 @@ def test_similar_sets(docs, texts):
     assert sorted(str(tuple(r)) for r in similar_sets.similar_sets(docs).collect()) == want
 
 
+def test_sizes_that_can_link_share_a_sketch():
+    for percent in (30, 50, 67, 80, 85):
+        for small in range(1, 120):
+            for large in range(small + 1, 100 * small // percent + 1):
+                assert set(similar_sets._bands(small, percent)) & set(similar_sets._bands(large, percent)), (percent, small, large)
+
+
 def test_web_archives(spark, scratch_dir):
     rng = random.Random(2)
     pages = [(1, "http://a/ b", "x"), (2, None, None), (3, "u", ""), (4, "u", "é" * 90_000), (5, "u", "é" * 90_000),
