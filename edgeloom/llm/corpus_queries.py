@@ -13,9 +13,11 @@ from edgeloom.llm.exact_copies import exact_copies
 from edgeloom.llm.labelled import is_held_out
 from edgeloom.llm.language_id import fit_language_model, identify_language
 from edgeloom.llm.licences import find_licences
+from edgeloom.llm.periodic_runs import find_periodic_runs, strongest_run
 from edgeloom.llm.repeated_lines import drop_repeated_lines
 from edgeloom.llm.similar_sets import similar_sets
 from edgeloom.llm.source_mixing import mix_sources
+from edgeloom.llm.spelling_variants import spelling_variants
 from edgeloom.llm.surrogates import replace_personal_data
 from edgeloom.llm.toxicity import fit_toxicity_model, score_toxicity
 from edgeloom.llm.web_archive import read_archives, write_archives
@@ -92,3 +94,26 @@ def source_mixture(spark: SparkSession, root: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
     """Pairs of a document and a benchmark item that it repeats."""
     return benchmark_overlaps(_documents(spark, root), spark.read.parquet(f"{root}/benchmark.parquet"))
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """Per document of ``doc_id, text``: its periodic runs of words, the strongest one, and digests.
+
+    ``runs_sha256`` covers a line ``start,length,period`` for every run, ``collapsed_sha256`` the text
+    with one period of each.
+    """
+    lists = [F.col(c) for c in ("run_starts", "run_lengths", "run_periods")]
+    lines = F.transform(F.arrays_zip(*lists), lambda run: F.concat_ws(
+        ",", *(run[c].cast("string") for c in ("run_starts", "run_lengths", "run_periods"))))
+    digest = lambda text: F.sha2(text.cast("binary"), 256)
+    return find_periodic_runs(docs).withColumn("best", strongest_run(*lists)).select(
+        "doc_id", F.size("run_starts").cast("bigint").alias("n_runs"), "best.start", "best.length", "best.period",
+        F.expr("1000 * best.length div best.period").alias("exponent_milli"),
+        digest(F.array_join(F.transform(lines, lambda line: F.concat(line, F.lit("\n"))), "")).alias("runs_sha256"),
+        digest(F.col("collapsed_text")).alias("collapsed_sha256"),
+    )
+
+
+def word_forms(docs: DataFrame) -> DataFrame:
+    """Per word of the texts: its frequent form, the end of its chain of forms, and its near words."""
+    return spelling_variants(docs)
