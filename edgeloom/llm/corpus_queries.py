@@ -5,6 +5,9 @@
 
 from __future__ import annotations
 
+import os
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +18,7 @@ from edgeloom.llm.language_id import fit_language_model, identify_language
 from edgeloom.llm.licences import find_licences
 from edgeloom.llm.periodic_runs import find_periodic_runs, strongest_run
 from edgeloom.llm.repeated_lines import drop_repeated_lines
+from edgeloom.llm.retrieval_packing import pack_documents
 from edgeloom.llm.similar_sets import similar_sets
 from edgeloom.llm.source_mixing import mix_sources
 from edgeloom.llm.spelling_variants import spelling_variants
@@ -117,3 +121,14 @@ def run_digests(docs: DataFrame) -> DataFrame:
 def word_forms(docs: DataFrame) -> DataFrame:
     """Per word of the texts: its frequent form, the end of its chain of forms, and its near words."""
     return spelling_variants(docs)
+
+
+def packed_documents(spark: SparkSession, root: str, tokenizers: str | None = None) -> DataFrame:
+    """Per piece of a document: its place in a training sequence, and a checksum of its token ids.
+
+    ``tokenizers`` is the folder of the tokenizer files; by default ``TOKENIZER_DIR`` names it.
+    """
+    tokenizer = Path(tokenizers or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json").read_text(encoding="utf-8")
+    return pack_documents(_documents(spark, root), tokenizer, end_id=1).select(
+        "doc_id", "start", "length", F.crc32("token_ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
+    )
