@@ -14,6 +14,7 @@ link when their sets' Jaccard similarity reaches ``PERCENT``. Then their sets di
    bands as well.
 2. *Join.* Parts of at least ``STRONG`` shingles are joined by value. Weaker parts agree by chance
    too often and are left out, except for texts with so many of them that a link could be missed.
+   Empty parts count only where differences could reach all others.
    Texts that share a part value are chained to the smallest of them, and the chains' connected
    groups hold every link.
 3. *Verify.* Each group is cut into blocks of bounded size, and every pair of blocks is compared in
@@ -146,6 +147,8 @@ def part_values(own: np.ndarray, percent: int = PERCENT) -> np.ndarray:
             made.append(mix(value[strong] ^ tag[strong]))
             if parts - int(strong.sum()) > spare:  # its weak parts alone could hold all that agrees
                 made.append(mix(value[~strong] ^ tag[~strong] ^ _STEPS[5]))
+                if len(starts) > limit:  # differences can't reach every part that holds a shingle
+                    continue
                 empty = np.setdiff1d(np.arange(parts, dtype=np.uint64), part[starts], assume_unique=True)
                 made.append(mix(mix((empty * np.uint64(512) + name) ^ _STEPS[4]) ^ _STEPS[6]))
     return np.concatenate(made) if made else np.zeros(0, np.uint64)
