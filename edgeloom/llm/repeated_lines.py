@@ -70,11 +70,11 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     Blank lines count for neither and stay. Null texts stay null. Documents come in order of
     ``doc_id``, null ids first.
     """
-    found = repeated_lines(docs).withColumnRenamed("doc", "_doc")
+    found = repeated_lines(docs).select(F.col("doc").alias("_doc"), F.col("removed").alias("_removed"))
     joined = docs.withColumn("_key", line_key()).join(found, F.col("_key") == F.col("_doc"), "left")
-    left = F.filter(F.split("text", "\n"), lambda x, i: ~F.array_contains(F.col("removed"), i))
+    left = F.filter(F.split("text", "\n"), lambda x, i: ~F.array_contains(F.col("_removed"), i))
     return joined.withColumns({
         "n_lines": F.coalesce(F.size(F.filter(F.split("text", "\n"), lambda x: F.length(F.trim(x)) > 0)), F.lit(0)),
-        "n_removed": F.when(F.col("removed").isNull(), 0).otherwise(F.size("removed")),
-        "text": F.when(F.col("removed").isNull(), F.col("text")).otherwise(F.array_join(left, "\n")),
+        "n_removed": F.when(F.col("_removed").isNull(), 0).otherwise(F.size("_removed")),
+        "text": F.when(F.col("_removed").isNull(), F.col("text")).otherwise(F.array_join(left, "\n")),
     }).select(*[c for c in docs.columns if c not in ("n_lines", "n_removed")], "n_lines", "n_removed")

@@ -108,10 +108,11 @@ def mixed_texts(docs: DataFrame, max_epochs: float = 3.0, seed: int = 17) -> Dat
     The last repetition of a document may hold only its first words.
     """
     plan = mix_sources(docs, max_epochs, seed).where("taken > 0").select(
-        F.col("doc_id").alias("_id"), "copies", "extra_words").dropDuplicates(["_id"])
-    epochs = F.sequence(F.lit(0), (F.col("copies") - F.when(F.col("extra_words") > 0, 0).otherwise(1)).cast("int"))
+        F.col("doc_id").alias("_id"), F.col("copies").alias("_copies"), F.col("extra_words").alias("_extra")
+    ).dropDuplicates(["_id"])
+    epochs = F.sequence(F.lit(0), (F.col("_copies") - F.when(F.col("_extra") > 0, 0).otherwise(1)).cast("int"))
     taken = docs.drop("epoch").join(plan, docs["doc_id"].eqNullSafe(plan["_id"])).withColumn("epoch", F.explode(epochs))
     words = F.regexp_extract_all("text", F.lit(r"[\x20\x09-\x0D]*[^\x20\x09-\x0D]+"), F.lit(0))
-    part = F.array_join(F.slice(words, F.lit(1), F.col("extra_words").cast("int")), "")
-    text = F.when(F.col("epoch") == F.col("copies"), part).otherwise(F.col("text"))
+    part = F.array_join(F.slice(words, F.lit(1), F.col("_extra").cast("int")), "")
+    text = F.when(F.col("epoch") == F.col("_copies"), part).otherwise(F.col("text"))
     return taken.withColumn("text", text).select(*[c for c in docs.columns if c != "epoch"], "epoch")
