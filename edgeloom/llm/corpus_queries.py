@@ -23,7 +23,7 @@ from edgeloom.llm.similar_sets import similar_sets
 from edgeloom.llm.source_mixing import mix_sources
 from edgeloom.llm.spelling_variants import spelling_variants
 from edgeloom.llm.surrogates import replace_personal_data
-from edgeloom.llm.toxicity import fit_toxicity_model, score_toxicity
+from edgeloom.llm.toxicity import ToxicityModel, fit_toxicity_model, score_toxicity
 from edgeloom.llm.web_archive import read_archives, write_archives
 from edgeloom.storage import new_work_dir
 
@@ -35,11 +35,10 @@ def _documents(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(f"{root}/documents.parquet")
 
 
-def toxic_examples(spark: SparkSession, root: str) -> DataFrame:
-    """``text, toxic`` of the labelled documents that aren't held out."""
-    labels = spark.read.parquet(f"{root}/labels.parquet").where(F.col("toxic").isNotNull())
-    labels = labels.where(~is_held_out(F.col("doc_id"))).select("doc_id", "toxic")
-    return _documents(spark, root).select("doc_id", "text").join(labels, "doc_id").select("text", "toxic")
+def toxicity_model(spark: SparkSession, root: str) -> ToxicityModel:
+    """The toxicity network, fitted on labelled documents that aren't held out."""
+    labels = spark.read.parquet(f"{root}/labels.parquet").where(~is_held_out(F.col("doc_id")))
+    return fit_toxicity_model(_documents(spark, root), labels)
 
 
 def exact_copy_groups(spark: SparkSession, root: str) -> DataFrame:
@@ -85,7 +84,7 @@ def document_surrogates(spark: SparkSession, root: str) -> DataFrame:
 
 def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
     """Per document: its toxicity score, by a network fitted on labels not held out."""
-    scored = score_toxicity(_documents(spark, root).select("doc_id", "text"), fit_toxicity_model(toxic_examples(spark, root)))
+    scored = score_toxicity(_documents(spark, root).select("doc_id", "text"), toxicity_model(spark, root))
     return scored.select("doc_id", is_held_out(F.col("doc_id")).alias("held_out"), "score", "predicted")
 
 

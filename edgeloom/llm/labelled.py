@@ -33,6 +33,28 @@ def bounded_sample(labelled: DataFrame, label: str, per_label: int, seed: int) -
     return rows.drop("_part").orderBy(label, "text").collect()
 
 
+def sample_by_id(docs: DataFrame, labels: DataFrame, label: str, per_label: int, seed: int, longest: int) -> list:
+    """As ``bounded_sample``, for texts of ``docs`` whose labels stand in a table of their own.
+
+    Both tables have ``doc_id``. Rows are chosen by id and hashes alone, so no text that isn't chosen
+    is shuffled. Texts over ``longest`` characters aren't chosen. Rows that agree in id and text
+    count once.
+    """
+    text = F.xxhash64("text")
+    keys = docs.where(F.length("text").between(1, longest)).select(
+        "doc_id", text.alias("_text"), F.xxhash64("text", F.lit(seed)).alias("_order")
+    )
+    rows = keys.join(labels.where(F.col(label).isNotNull()).select("doc_id", label), "doc_id").withColumn(
+        "_part", F.pmod("_text", F.lit(SAMPLE_PARTS))
+    ).distinct()
+    for parts in ([label, "_part"], [label]):
+        order = Window.partitionBy(*parts).orderBy("_order", "_text", "doc_id")
+        rows = rows.withColumn("_rank", F.row_number().over(order)).where(F.col("_rank") <= per_label).drop("_rank")
+    chosen = F.broadcast(rows.select("doc_id", "_text", label))  # at most per_label rows of each label
+    found = docs.select("doc_id", "text", text.alias("_text")).join(chosen, ["doc_id", "_text"])
+    return found.groupBy("doc_id", "_text", label).agg(F.first("text").alias("text")).orderBy(label, "text").collect()
+
+
 def with_scores(docs: DataFrame, columns: str, score: Callable[[pa.Array], list[pa.Array]]) -> DataFrame:
     """``docs`` with further columns, computed from the ``text`` column of each Arrow batch.
 

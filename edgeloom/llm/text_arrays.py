@@ -27,9 +27,6 @@ _INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 _BYTE_VALUES = np.random.default_rng(20_111).integers(1, 1 << 63, 256, dtype=np.uint64)
 _BYTE_VALUES[65:91] = _BYTE_VALUES[97:123]  # A-Z count as a-z
 
-_POWERS: dict[str, np.ndarray] = {}
-
-
 class TextSlice(NamedTuple):
     """Some consecutive texts: rows ``first`` to ``first + len(offsets) - 1`` of the batch."""
 
@@ -55,14 +52,17 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 
 def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
-    held = _POWERS.get("up")
-    if held is None or len(held) < n:
-        size = max(n, SLICE_BYTES + 1)
-        for name, base in (("up", _PRIME), ("down", _INVERSE)):
-            steps = np.full(size, base, dtype=np.uint64)
-            steps[0] = 1
-            _POWERS[name] = np.multiply.accumulate(steps)
-    return _POWERS["up"][:n], _POWERS["down"]
+    """The first ``n`` powers of the hash's prime and of its inverse."""
+    found = []
+    for base in (_PRIME, _INVERSE):
+        steps = np.full(n, base, dtype=np.uint64)
+        steps[0] = 1
+        found.append(np.multiply.accumulate(steps))
+    return found[0], found[1]
+
+
+#: Enough for a slice; longer texts have their own made, and let go of.
+_SLICE_POWERS = _powers(SLICE_BYTES + 1)
 
 
 def text_slices(column: pa.Array, most: int = SLICE_BYTES) -> Iterator[TextSlice]:
@@ -108,7 +108,7 @@ def split_words(part: TextSlice, separators: bytes = WHITE_SPACE) -> Words:
     after[:-1] = word[1:]
     after[text_starts[text_starts > 0] - 1] = False
     ends = np.flatnonzero(word & ~after) + 1
-    up, down = _powers(n)
+    up, down = (steps[:n] for steps in (_SLICE_POWERS if n <= SLICE_BYTES else _powers(n)))
     total = np.zeros(n + 1, dtype=np.uint64)
     np.cumsum(_BYTE_VALUES.take(data) * up, out=total[1:])
     hashes = mix((total[ends] - total[starts]) * down[starts])

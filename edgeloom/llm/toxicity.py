@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from edgeloom.llm.labelled import bounded_sample, with_scores
+from edgeloom.llm.labelled import sample_by_id, with_scores
 from edgeloom.llm.recurrent import PAD, Adam, back_direction, init_direction, run_direction
 from edgeloom.llm.text_arrays import NOT_ALPHANUMERIC, TextSlice, split_words, text_slices
 
@@ -41,6 +41,7 @@ class WordTable:
     words: np.ndarray  # code of each distinct word
     chars: np.ndarray  # trigram codes of all distinct words, after one another
     char_starts: np.ndarray
+    hashes: np.ndarray  # of each distinct word
     windows: np.ndarray  # (WINDOW, n) distinct word at each step; one past the last for padding
     doc: np.ndarray  # text of each window
 
@@ -65,7 +66,7 @@ def word_table(part: TextSlice) -> WordTable:
     place = found.bounds[doc] + k * STRIDE + np.arange(WINDOW)[:, None]
     inside = place < found.bounds[doc + 1]
     rows = np.where(inside, inverse[np.minimum(place, len(inverse) - 1)], len(distinct)) if len(doc) else place
-    return WordTable((distinct % np.uint64(WORD_CODES)).astype(np.int64), chars, char_starts, rows, doc)
+    return WordTable((distinct % np.uint64(WORD_CODES)).astype(np.int64), chars, char_starts, distinct, rows, doc)
 
 
 @dataclass
@@ -152,14 +153,31 @@ def _gradients(model: ToxicityModel, table: WordTable, rows: np.ndarray, target:
     return grads
 
 
+def training_table(texts: list[str]) -> WordTable:
+    """The word table of all texts together, built slice by slice."""
+    column = pa.array(texts, pa.large_string())
+    parts = [(part.first, word_table(part)) for part in text_slices(column)]
+    tables = [table for _, table in parts]
+    every = lambda name: np.concatenate([getattr(table, name) for table in tables])
+    before = np.cumsum([0, *(len(table.words) for table in tables)])
+    chars_before = np.cumsum([0, *(len(table.chars) for table in tables)])
+    starts = np.concatenate([table.char_starts + at for table, at in zip(tables, chars_before, strict=False)])
+    distinct, first, place = np.unique(every("hashes"), return_index=True, return_inverse=True)
+    place = np.append(place, len(distinct)).astype(np.int32)  # the last one is for padding
+    rows = [place[np.where(table.windows == len(table.words), -1, table.windows + at)]
+            for table, at in zip(tables, before, strict=False)]
+    doc = np.concatenate([table.doc + at for at, table in parts])
+    joined = WordTable(every("words"), every("chars"), starts, every("hashes"), rows[0], doc)
+    return _part(joined, first, np.concatenate(rows, axis=1))[0]
+
+
 def train_toxicity_model(texts: list[str], toxic: list[int], rounds: int = 240, seed: int = 7) -> ToxicityModel:
     """Fits the network on whole texts and their labels."""
     toxic = np.array(toxic, dtype=np.float32)
     if len(set(toxic)) < 2:
         return ToxicityModel({}, float(toxic.mean()) if len(toxic) else 0.0)
     rng = np.random.default_rng(seed)
-    column = pa.array(texts, pa.large_string())
-    table = word_table(next(text_slices(column, 1 << 40)))
+    table = training_table(texts)
     weights = {
         "words": (rng.standard_normal((WORD_CODES, WORD_SIZE)) * 0.1).astype(np.float32),
         "chars": (rng.standard_normal((CHAR_CODES, CHAR_SIZE)) * 0.5).astype(np.float32),
@@ -198,13 +216,16 @@ def _part(table: WordTable, used: np.ndarray, rows: np.ndarray) -> tuple[WordTab
     length = np.diff(np.append(table.char_starts, len(table.chars)))[words]
     starts = np.cumsum(length) - length
     at = np.arange(int(length.sum())) + np.repeat(table.char_starts[words] - starts, length)
-    return WordTable(table.words[words], table.chars[at], starts, rows, table.doc), rows
+    return WordTable(table.words[words], table.chars[at], starts, table.hashes[words], rows, table.doc), rows
 
 
-def fit_toxicity_model(labelled: DataFrame, per_label: int = 2000, seed: int = 7) -> ToxicityModel:
-    """Trains on ``text`` and ``toxic`` (0 or 1) of at most ``per_label`` rows of each label."""
-    short = labelled.where(F.length("text") <= LONGEST).select("text", F.col("toxic").cast("int").alias("toxic"))
-    rows = bounded_sample(short.where(F.col("toxic").isin(0, 1)), "toxic", per_label, seed)
+def fit_toxicity_model(docs: DataFrame, labels: DataFrame, per_label: int = 2000, seed: int = 7) -> ToxicityModel:
+    """Trains on at most ``per_label`` texts of each label.
+
+    ``docs`` has ``doc_id`` and ``text``, and ``labels`` has ``doc_id`` and ``toxic`` (0 or 1).
+    """
+    known = labels.where(F.col("toxic").isin(0, 1)).select("doc_id", F.col("toxic").cast("int").alias("toxic"))
+    rows = sample_by_id(docs, known, "toxic", per_label, seed, LONGEST)
     return train_toxicity_model([r["text"] for r in rows], [r["toxic"] for r in rows], seed=seed)
 
 
@@ -220,3 +241,9 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = THR
         return [pa.array(found, pa.float64()), pa.array((found >= threshold).astype(np.int32))]
 
     return with_scores(docs, "score double, predicted int", score)
+
+
+def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
+    """The rows of ``docs`` that score below ``threshold``, with all their columns as they were."""
+    score = lambda texts: [pa.array(model.documents(texts) >= threshold)]
+    return with_scores(docs, "_toxic boolean", score).where("NOT _toxic").select(*[F.col(f"`{c}`") for c in docs.columns])
