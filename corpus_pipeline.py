@@ -9,11 +9,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from edgeloom.llm.benchmark_overlap import drop_overlapping
-from edgeloom.llm.corpus_queries import toxic_examples
+from edgeloom.llm.corpus_queries import toxicity_model
 from edgeloom.llm.exact_copies import drop_exact_copies
 from edgeloom.llm.similar_sets import drop_similar_texts
 from edgeloom.llm.source_mixing import mixed_texts
-from edgeloom.llm.toxicity import fit_toxicity_model, score_toxicity
+from edgeloom.llm.toxicity import drop_toxic
 from edgeloom.storage import new_work_dir, write_table
 
 #: Similar texts share this percentage of their runs of five words.
@@ -22,8 +22,7 @@ SIMILAR_PERCENT, SIMILAR_WORDS = 80, 5
 
 def keep_civil(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the toxicity network doesn't reject."""
-    scored = score_toxicity(docs, fit_toxicity_model(toxic_examples(spark, sf_dir)))
-    return scored.where("predicted = 0").select(*docs.columns)
+    return drop_toxic(docs, toxicity_model(spark, sf_dir))
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
