@@ -50,4 +50,9 @@ def test_no_python_in_hot_paths(spark, data_root):
     for df in frames:
         plan = plan_of(df)
         assert not any(node in plan for node in PYTHON_NODES), plan
-        assert "*(" in plan_of(df, "simple")
+    # An adaptive plan marks generated code only once it has run.
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        assert all("*(" in plan_of(df.select("*"), "simple") for df in frames)
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
