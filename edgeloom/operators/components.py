@@ -1,6 +1,6 @@
-"""Connected components of the follower graph with direction ignored.
+"""Connected components of the follower graph, with direction ignored or respected.
 
-The large-star / small-star alternation (Kiveris et al., "Connected Components in MapReduce
+With direction ignored, the large-star / small-star alternation (Kiveris et al., "Connected Components in MapReduce
 and Beyond", SoCC 2014) rewires the edge list towards each component's smallest id:
 
 * large-star: every neighbour ``v > u`` of ``u`` is linked to the smallest id in ``u``'s
@@ -17,9 +17,10 @@ at its component's smallest id.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from edgeloom.operators.shaping import simple_edges
 from edgeloom.storage import new_work_dir, write_table
 
 
@@ -63,3 +64,80 @@ def connected_components(edges: DataFrame, work_dir: str | None = None) -> DataF
         linked, "id", "left_anti"
     )
     return linked.unionByName(alone.select("id", F.col("id").alias("component")))
+
+
+def _on_cycles(links: DataFrame, path: str) -> DataFrame:
+    """``links`` without those that lead to an account without follows, or from one without followers."""
+    n, k = links.count(), 0
+    while n:
+        k += 1
+        sources, targets = links.select(F.col("src").alias("dst")).distinct(), links.select(F.col("dst").alias("src")).distinct()
+        links = write_table(links.join(sources, "dst", "left_semi").join(targets, "src", "left_semi").select("src", "dst"), f"{path}-{k}")
+        before, n = n, links.count()
+        if n > 0.9 * before:  # the searches deal with the rest
+            break
+    return links
+
+
+def _smallest_reaching(links: DataFrame, path: str) -> DataFrame:
+    """``id, low``: the smallest id from which each account of ``links`` can be reached, its own included."""
+    ids = links.select(F.col("src").alias("id")).union(links.select("dst")).distinct()
+    state, k = write_table(ids.select("id", F.col("id").alias("low"), F.lit(True).alias("fell")), f"{path}-0"), 0
+    while True:
+        k += 1
+        told = links.join(state.where("fell").select(F.col("id").alias("src"), "low"), "src")
+        least = told.groupBy(F.col("dst").alias("id")).agg(F.min("low").alias("told"))
+        fell, lower = Observation(), F.coalesce(F.col("told") < F.col("low"), F.lit(False))
+        state = write_table(
+            state.join(least, "id", "left").select("id", F.least("low", "told").alias("low"), lower.alias("fell"))
+            .observe(fell, F.count_if("fell").alias("n")),
+            f"{path}-{k}",
+        )
+        if not fell.get["n"]:
+            return state.select("id", "low")
+
+
+def _leading_to_roots(links: DataFrame, roots: DataFrame, path: str) -> DataFrame:
+    """``id``: the roots, and every account that reaches one of them along ``links``."""
+    reached, k = write_table(roots.select("id", F.lit(True).alias("new")), f"{path}-0"), 0
+    while True:
+        k += 1
+        step = links.join(reached.where("new").select(F.col("id").alias("dst")), "dst", "left_semi").select(F.col("src").alias("id"))
+        both = reached.select("id", F.lit(False).alias("new")).union(step.select("id", F.lit(True)))
+        more = Observation()
+        reached = write_table(
+            both.groupBy("id").agg(F.bool_and("new").alias("new")).observe(more, F.count_if("new").alias("n")), f"{path}-{k}"
+        )
+        if not more.get["n"]:
+            return reached.select("id")
+
+
+def strong_components(edges: DataFrame, work_dir: str | None = None) -> DataFrame:
+    """``id, component``: each account with the smallest id of those that it reaches and that reach it.
+
+    Accounts that lie on no loop are trimmed first. Then every account learns the smallest id that
+    reaches it; those that reach that id in turn, within the accounts that share it, are its
+    component. These are done, and the rest starts anew, without links between accounts of different
+    smallest ids, as none joins a component. The state is one row per account.
+    """
+    work = work_dir or new_work_dir(edges.sparkSession, "strong-components")
+    links = write_table(simple_edges(edges.where(F.col("dst").isNotNull())), f"{work}/links")
+    accounts = links.select(F.col("src").alias("id")).union(links.select("dst")).distinct()
+    found, k = None, 0
+    while True:
+        k += 1
+        links = _on_cycles(links, f"{work}/{k}-trimmed")
+        if links.isEmpty():
+            break
+        low = _smallest_reaching(links, f"{work}/{k}-low")
+        of = lambda end: low.select(F.col("id").alias(end), F.col("low").alias(f"low_{end}"))
+        alike = links.join(of("src"), "src").join(of("dst"), "dst").where("low_src = low_dst").select("src", "dst")
+        alike = write_table(alike, f"{work}/{k}-alike")
+        done = _leading_to_roots(alike, low.where("id = low"), f"{work}/{k}-done").join(low, "id")
+        done = write_table(done, f"{work}/{k}-components")
+        found = done if found is None else found.union(done)
+        end = lambda name: done.select(F.col("id").alias(name))
+        links = write_table(alike.join(end("src"), "src", "left_anti").join(end("dst"), "dst", "left_anti").select("src", "dst"), f"{work}/{k}-left")
+    if found is None:
+        return accounts.select("id", F.col("id").alias("component"))
+    return accounts.join(found, "id", "left").select("id", F.coalesce("low", "id").alias("component"))

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from edgeloom.operators import paths
+from edgeloom.operators import components, paths
 from edgeloom.operators.centrality import betweenness
 from edgeloom.operators.components import connected_components
 from edgeloom.operators.events import apply_events, clean_events, snapshot_pairs
@@ -110,7 +110,7 @@ def diameter_job(spark: SparkSession, root: str, out_dir: str | None = None) ->
 
 def strong_components(spark: SparkSession, root: str) -> DataFrame:
     """Strongly connected groups below the bound, labelled by their smallest id."""
-    return paths.strong_components(path_edges(spark, root))
+    return components.strong_components(path_edges(spark, root))
 
 
 def follow_components(spark: SparkSession, root: str) -> DataFrame:

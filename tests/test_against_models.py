@@ -6,10 +6,11 @@ import random
 
 import pytest
 from conftest import edges_df
-from models import bfs_all, closed_walks, strong_components, weak_components
+from models import bfs_all, closed_walks, weak_components
+from models import strong_components as model_strong_components
 
 from edgeloom.operators import cycles, paths
-from edgeloom.operators.components import connected_components
+from edgeloom.operators.components import connected_components, strong_components
 from edgeloom.operators.reach import hop_search
 from edgeloom.operators.shaping import reverse_edges
 
@@ -89,8 +90,8 @@ def test_components_match_models(spark, seed):
     e = edges_df(spark, edges)
     weak = {r.id: r.component for r in connected_components(e).collect()}
     assert weak == weak_components(edges)
-    strong = {r.id: r.component for r in paths.strong_components(e).collect()}
-    assert strong == strong_components(edges)
+    strong = {r.id: r.component for r in strong_components(e).collect()}
+    assert strong == model_strong_components(edges)
 
 
 @pytest.mark.parametrize("seed", SEEDS)
