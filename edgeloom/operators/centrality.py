@@ -1,4 +1,8 @@
-"""Betweenness centrality by Brandes' algorithm, as breadth-first levels of DataFrames.
+"""Betweenness centrality by Brandes' algorithm.
+
+A graph of at most ``SENT_EDGES`` distinct edges is sent to every task, and the sources are dealt out:
+each task searches from its own and returns one sum per vertex. Larger graphs are searched as
+breadth-first levels of DataFrames, as follows.
 
 For a batch of sources a packed fewest-hop search first fixes every reached vertex's
 distance; the forward pass then counts, level by level, each vertex's shortest paths
@@ -16,6 +20,10 @@ size, numbered with distributed positions, so the state held at once is bounded
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,6 +33,58 @@ from edgeloom.operators.reach import hop_search
 from edgeloom.operators.shaping import simple_edges
 from edgeloom.storage import new_work_dir, read_if_exists, write_table
 
+#: Most edges of a graph that is sent to every task, at 8 bytes each both ways round.
+SENT_EDGES = 10_000_000
+
+
+def source_dependencies(source: int, first: np.ndarray, targets: np.ndarray, total: np.ndarray) -> None:
+    """Adds to ``total`` the source's summed shares of shortest paths over each vertex.
+
+    Vertex v's edges lead to ``targets[first[v]:first[v + 1]]``.
+    """
+    n = len(first) - 1
+    level, paths = np.full(n, -1, np.int32), np.zeros(n)
+    level[source], paths[source] = 0, 1
+    frontier, steps = np.array([source]), []
+    while len(frontier):
+        length = first[frontier + 1] - first[frontier]
+        start = np.repeat(frontier, length)
+        end = targets[np.arange(len(start)) + np.repeat(first[frontier] - np.cumsum(length) + length, length)]
+        fresh = level[end] < 0
+        start, end = start[fresh], end[fresh]
+        level[end] = len(steps) + 1
+        frontier = np.flatnonzero(level == len(steps) + 1) if len(end) > n // 8 else np.unique(end)
+        paths += np.bincount(end, paths[start], n) if len(end) else 0
+        steps.append((start, end))
+    share = np.zeros(n)
+    for start, end in reversed(steps):
+        if len(end):
+            share += np.bincount(start, paths[start] / paths[end] * (1 + share[end]), n)
+    share[source] = 0
+    total += share
+
+
+def _searched_in_tasks(graph: DataFrame) -> DataFrame:
+    """``v, dep`` summed over all sources, for a graph that fits every task."""
+    spark = graph.sparkSession
+    edges = graph.toPandas()
+    ids, places = np.unique(edges[["src", "dst"]].to_numpy(np.int64), return_inverse=True)
+    src, dst = places.reshape(-1, 2).T
+    order = np.argsort(src, kind="stable")
+    first = np.searchsorted(src[order], np.arange(len(ids) + 1))
+    sent = spark.sparkContext.broadcast((ids, first, dst[order].astype(np.int32)))
+
+    def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        ids, first, targets = sent.value
+        total = np.zeros(len(ids))
+        for batch in batches:
+            for source in batch["id"]:
+                source_dependencies(source, first, targets, total)
+        inner = np.flatnonzero(total)
+        yield pd.DataFrame({"v": ids[inner], "dep": total[inner]})
+
+    tasks = 4 * spark.sparkContext.defaultParallelism
+    return spark.range(0, len(ids), 1, tasks).mapInPandas(search, "v bigint, dep double")
 
 
 def _batch_dependencies(graph: DataFrame, sources: DataFrame, work_dir: str) -> DataFrame:
@@ -74,8 +134,12 @@ def _batch_dependencies(graph: DataFrame, sources: DataFrame, work_dir: str) ->
     return deps
 
 
-def betweenness(edges: DataFrame, batch_size: int = 4096, work_dir: str | None = None) -> DataFrame:
-    """``id, betweenness`` for every vertex of the distinct non-loop edges (0 when never inner)."""
+def betweenness(edges: DataFrame, batch_size: int = 4096, work_dir: str | None = None,
+                sent_edges: int = SENT_EDGES) -> DataFrame:
+    """``id, betweenness`` for every vertex of the distinct non-loop edges (0 when never inner).
+
+    ``batch_size`` is the number of sources searched at once in graphs of over ``sent_edges`` edges.
+    """
     spark = edges.sparkSession
     work_dir = work_dir or new_work_dir(spark, "betweenness")
     graph = write_table(simple_edges(edges), f"{work_dir}/edges")
@@ -83,6 +147,8 @@ def betweenness(edges: DataFrame, batch_size: int = 4096, work_dir: str | None =
         graph.select(F.col("src").alias("id")).unionByName(graph.select(F.col("dst").alias("id"))).distinct(),
         f"{work_dir}/vertices",
     )
+    if graph.count() <= sent_edges:
+        return _per_vertex(vertices, write_table(_searched_in_tasks(graph), f"{work_dir}/dependencies"))
     numbered = write_table(
         with_positions(graph.select(F.col("src").alias("id")).distinct(), ["id"], work_dir=f"{work_dir}/pos")
         .withColumn("batch", F.floor(F.col("position") / batch_size).cast("bigint")),
@@ -103,7 +169,11 @@ def betweenness(edges: DataFrame, batch_size: int = 4096, work_dir: str | None =
         summed = t if summed is None else summed.unionByName(t)
     if summed is None:
         return vertices.select("id", F.lit(0.0).alias("betweenness"))
-    per_vertex = summed.groupBy("v").agg(F.sum("dep").alias("betweenness"))
+    return _per_vertex(vertices, summed)
+
+
+def _per_vertex(vertices: DataFrame, parts: DataFrame) -> DataFrame:
+    per_vertex = parts.groupBy("v").agg(F.sum("dep").alias("betweenness"))
     return vertices.join(per_vertex, vertices["id"] == per_vertex["v"], "left").select(
         "id", F.coalesce(F.col("betweenness"), F.lit(0.0)).alias("betweenness")
     )

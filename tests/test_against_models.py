@@ -116,14 +116,14 @@ def test_search_resumes_from_written_rounds(spark, scratch_dir):
     assert got == bfs_all(edges)
 
 
-@pytest.mark.parametrize("seed", [4, 5])
-def test_betweenness_matches_brandes(spark, seed):
+@pytest.mark.parametrize("seed, sent_edges", [(4, 1000), (5, 1000), (6, 1000), (4, 0)])
+def test_betweenness_matches_brandes(spark, seed, sent_edges):
     from models import betweenness as model_betweenness
 
     from edgeloom.operators.centrality import betweenness
 
     edges = random_graph(seed, n=30, m=80)
-    got = {r.id: r.betweenness for r in betweenness(edges_df(spark, edges), batch_size=16).collect()}
+    got = {r.id: r.betweenness for r in betweenness(edges_df(spark, edges), batch_size=64, sent_edges=sent_edges).collect()}
     want = model_betweenness(edges)
     assert set(got) == set(want)
     for v, b in want.items():
