@@ -33,6 +33,8 @@ SHARD_TOKENS = 1 << 20
 GROUPS = 4096
 #: Saturation of repeated terms, and weight of the document's length.
 SATURATION, LENGTH_WEIGHT = 1.2, 0.75
+#: A term is common if more than one in so many documents holds it.
+COMMON = 16
 
 
 def _packed(ids: np.ndarray) -> bytes:
@@ -47,7 +49,7 @@ def _terms(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Distinct ids of a document, and how often each occurs."""
     ids = np.sort(ids, kind="stable")
     first = np.flatnonzero(np.append(True, ids[1:] != ids[:-1]))
-    return ids[first].astype(np.int64), np.diff(np.append(first, len(ids)))
+    return ids[first], np.diff(np.append(first, len(ids)))
 
 
 def tokenized(docs: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
@@ -107,25 +109,38 @@ def _shards(tokens: DataFrame, shard_tokens: int) -> DataFrame:
 
 
 class Index:
-    """An inverted index of some documents with BM25 weights."""
+    """An inverted index of some documents with BM25 weights.
+
+    Terms in more than one of ``COMMON`` documents have a weight for every document, in a row of their
+    own; others list the documents that hold them.
+    """
 
     def __init__(self, docs: np.ndarray, terms: Sequence[np.ndarray], counts: Sequence[np.ndarray], size: np.ndarray,
                  rarity: np.ndarray) -> None:
         own = [terms[d] for d in docs]
         doc = np.repeat(np.arange(len(docs)), [len(t) for t in own])
         term, count = np.concatenate(own), np.concatenate([counts[d] for d in docs])
-        order = np.argsort(term, kind="stable")
         long = (1 - LENGTH_WEIGHT + LENGTH_WEIGHT * size[docs] / size.mean())[doc]
         weight = rarity[term] * count * (SATURATION + 1) / (count + SATURATION * long)
+        held = np.bincount(term, minlength=len(rarity))
+        common = np.flatnonzero(held * COMMON > len(docs))
+        self.row = np.full(len(rarity), -1)
+        self.row[common] = np.arange(len(common))
+        self.rows = np.zeros((len(common), len(docs)), np.float32)
+        row = self.row[term]
+        rare = row < 0
+        self.rows[row[~rare], doc[~rare]] = weight[~rare]
+        order = np.flatnonzero(rare)
+        order = order[np.argsort(term[order], kind="stable")]
         self.docs, self.doc, self.weight = docs, doc[order], weight[order]
-        self.starts = np.searchsorted(term[order], np.arange(len(rarity) + 1))
+        self.length = np.where(self.row < 0, held, 0)
+        self.ends = np.cumsum(self.length)
 
     def ranked(self, query: np.ndarray) -> np.ndarray:
         """All documents of the index, those most like a document with these terms first."""
-        starts = self.starts[query]
-        length = self.starts[query + 1] - starts
-        at = np.arange(length.sum()) + np.repeat(starts - np.cumsum(length) + length, length)
-        score = np.bincount(self.doc[at], self.weight[at], len(self.docs))
+        row, length = self.row[query], self.length[query]
+        at = np.arange(length.sum()) + np.repeat(self.ends[query] - np.cumsum(length), length)
+        score = np.bincount(self.doc[at], self.weight[at], len(self.docs)) + self.rows[row[row >= 0]].sum(axis=0)
         return self.docs[np.argsort(-score, kind="stable")]
 
 
