@@ -78,3 +78,11 @@ def test_text_ids_and_literal_separators(spark, scratch_dir, separator):
     spark.createDataFrame([(f"a{separator}0012",), (f"A{separator}{separator}b",), ("x",)], "value string").write.text(f"{scratch_dir}/e")
     got = edge_text.read_edge_list(spark, f"{scratch_dir}/e", separator=separator, text_ids=True).collect()
     assert [tuple(r) for r in got] == [("a", "0012")]
+
+
+@pytest.mark.parametrize("separator", [",", "_"])
+def test_only_the_separator_splits_numeric_ids(spark, scratch_dir, separator):
+    lines = [(line.replace(",", separator),) for line in (" 5,6 ", "5 6,7", "8 9")]
+    spark.createDataFrame(lines, "value string").coalesce(1).write.text(f"{scratch_dir}/e")
+    got = edge_text.read_edge_list(spark, f"{scratch_dir}/e", separator=separator, on_malformed="drop").collect()
+    assert [tuple(r) for r in got] == [(5, 6)]
