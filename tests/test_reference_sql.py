@@ -7,7 +7,7 @@ import math
 import duckdb
 import pytest
 
-from edgeloom.plans import crawl_jobs, cycle_jobs, degree_export_jobs, event_jobs, export_jobs, graph_jobs, path_jobs
+from edgeloom.plans import crawl_jobs, cycle_jobs, degree_export_jobs, event_jobs, export_jobs, graph_jobs, network_jobs, path_jobs
 
 TABLES = ["follows", "edge_lines", "follow_events", "degree_dump"]
 
@@ -52,6 +52,11 @@ CHECKS = [
     (cycle_jobs.cycle_counts_by_bound, cycle_jobs.CYCLE_COUNTS_BY_BOUND_SQL),
     (export_jobs.gexf_edges_only, export_jobs.GEXF_EDGES_ONLY_SQL),
     (export_jobs.gexf_export_job, export_jobs.GEXF_EXPORT_SQL),
+    (network_jobs.simple_cycle_counts, network_jobs.SIMPLE_CYCLES_SQL),
+    (network_jobs.follow_history_job, network_jobs.FOLLOW_HISTORY_SQL),
+    (network_jobs.follow_recommendations_job, network_jobs.RECOMMENDATIONS_SQL),
+    (network_jobs.similar_accounts_job, network_jobs.SIMILAR_ACCOUNTS_SQL),
+    (network_jobs.graph_growth_job, network_jobs.GRAPH_GROWTH_SQL),
 ]
 
 
