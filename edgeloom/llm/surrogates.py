@@ -118,10 +118,20 @@ def _surrogate(entity: Column, address: Column, key: Column) -> Column:
             .when(entity.rlike("^AKIA[A-Z0-9]{16}$"), key_id).otherwise(_same_format(entity, key, "[._=*-]")))
 
 
+def _wider(entity: Column, address: Column, surrogate: Column, draw: int) -> Column:
+    """A surrogate with more room than its format has: a second family name, or more letters or digits."""
+    key = F.xxhash64(entity, F.lit(draw))
+    letters, digits = (_same_format(F.lit(kind * (draw - 2)), key) for kind in ("x", "0"))
+    return (F.when(address.isNotNull(), F.concat(surrogate, F.lit("-"), F.initcap(_same_format(F.lit("uvwxyz"), key))))
+            .when(entity.rlike(f"^{EMAIL}$"), F.concat(letters, surrogate))
+            .when(entity.rlike(f"^{ADDRESS}$"), F.concat(surrogate, F.lit(":"), digits)).otherwise(F.concat(surrogate, digits)))
+
+
 def surrogate_table(entities: DataFrame, secret: str) -> DataFrame:
     """``entity, surrogate`` for distinct ``entity, address`` rows; no two surrogates are equal.
 
-    The number of draws isn't limited: a later draw of a name adds a numeral in its script's letters.
+    The number of draws isn't limited. From the fourth on, surrogates grow by one more character each
+    time, so a format of which the texts use most values can't run out.
     """
     work, k = new_work_dir(entities.sparkSession, "surrogates"), 0
     known = write_table(entities, f"{work}/entities")
@@ -130,9 +140,8 @@ def surrogate_table(entities: DataFrame, secret: str) -> DataFrame:
     open_rows, settled = known, None
     while True:
         drawn = draw(open_rows, k)
-        if k > 2:  # the lists of names are short; a second family name widens them
-            more = F.concat(F.col("surrogate"), F.lit("-"), F.initcap(_same_format(F.lit("abcdef"), F.xxhash64("entity", F.lit(k)))))
-            drawn = drawn.withColumn("surrogate", F.when(F.col("address").isNotNull(), more).otherwise(F.col("surrogate")))
+        if k > 2:
+            drawn = drawn.withColumn("surrogate", _wider(F.col("entity"), F.col("address"), F.col("surrogate"), k))
         rank = F.row_number().over(Window.partitionBy("surrogate").orderBy("entity"))
         taken = known.select(F.col("entity").alias("surrogate"))
         taken = taken if settled is None else taken.unionByName(settled.select("surrogate"))
@@ -148,7 +157,9 @@ def surrogate_table(entities: DataFrame, secret: str) -> DataFrame:
 def replace_personal_data(docs: DataFrame, secret: str) -> DataFrame:
     """``docs`` with surrogates in ``text``, and ``n_entities``, the number of replacements.
 
-    Null texts stay null. Rows that repeat id and text get equal results.
+    A name found after a form of address is replaced wherever its text has it, and so is its family
+    name alone, by that of the surrogate; if two names share it, by that of the first in order. Null
+    texts stay null. Rows that repeat id and text get equal results.
     """
     found = F.regexp_extract_all("text", F.lit(ENTITY), F.lit(0))
     spotted = docs.select("doc_id", F.xxhash64("doc_id", "text").alias("_doc"), "text", found.alias("found")).where(F.size("found") > 0)
@@ -165,11 +176,21 @@ def replace_personal_data(docs: DataFrame, secret: str) -> DataFrame:
         F.map_from_entries(F.collect_list(F.struct("entity", "surrogate"))).alias("_swaps")
     )
     joined = docs.withColumn("_key", F.xxhash64("doc_id", "text")).join(swaps, F.col("_key") == F.col("_doc"), "left")
-    between, entities = F.split("text", ENTITY, -1), F.regexp_extract_all("text", F.lit(ENTITY), F.lit(0))
-    pieces = F.zip_with(between, F.transform(entities, lambda e: F.coalesce(F.try_element_at(F.col("_swaps"), e), e)),
-                        lambda a, b: F.concat(a, F.coalesce(b, F.lit(""))))
+    names = F.array_sort(F.filter(F.map_keys("_swaps"), lambda e: e.rlike(f"^{NAME}$")))
+    joined = joined.withColumn("_names", names)
+    family = lambda name: F.substring_index(name, " ", -1)
+    listed = F.array_join(F.concat("_names", F.transform("_names", family)), "|")
+    again = F.concat(F.lit(ENTITY + r"|(?<![\p{L}\p{N}])(?:"), listed, F.lit(r")(?![\p{L}\p{N}])"))
+    pattern = F.when(F.size("_names") > 0, again).otherwise(F.lit(ENTITY))
+
+    def swap(e: Column) -> Column:
+        name = F.try_element_at(F.filter("_names", lambda n: family(n) == e), F.lit(1))
+        return F.coalesce(F.try_element_at(F.col("_swaps"), e), family(F.try_element_at(F.col("_swaps"), name)))
+
+    between, entities = F.split("text", pattern, -1), F.regexp_extract_all("text", pattern, F.lit(0))
+    pieces = F.zip_with(between, F.transform(entities, lambda e: F.coalesce(swap(e), e)), lambda a, b: F.concat(a, F.coalesce(b, F.lit(""))))
     swapped = F.col("_swaps").isNotNull()
     return joined.withColumns({
-        "n_entities": F.when(swapped, F.size(F.filter(entities, lambda e: F.map_contains_key(F.col("_swaps"), e)))).otherwise(0),
+        "n_entities": F.when(swapped, F.size(F.filter(entities, lambda e: swap(e).isNotNull()))).otherwise(0),
         "text": F.when(swapped, F.array_join(pieces, "")).otherwise(F.col("text")),
     }).select(*[c for c in docs.columns if c != "n_entities"], "n_entities")

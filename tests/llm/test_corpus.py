@@ -153,6 +153,28 @@ def test_surrogates(spark):
     assert [got[k].n_entities for k in (1, 2, 3, 4)] == [2, 4, 0, 0] and got[3].text is None
 
 
+def test_later_mentions_of_a_name_are_replaced(spark):
+    # These texts are made up for the test.
+    rows = [(1, "Dear Mr John Smith came. John Smith said no. Smith left; Smithson and John stayed. Smith's hat.", "", ""),
+            (2, "Smith is not introduced here, a@b.example.", "", ""), (3, "Frau Eva Klein und Herr Jan Klein. Klein? Kleinigkeit.", "", ""),
+            (4, "Тут госпожа Анна Белова. Белова ушла.", "", "")]
+    got = {r.doc_id: r for r in surrogates.replace_personal_data(spark.createDataFrame(rows, DOCS), "key").collect()}
+    given, family = re.match(r"Dear Mr (\w+) (\w+) came", got[1].text).groups()
+    assert got[1].text == f"Dear Mr {given} {family} came. {given} {family} said no. {family} left; Smithson and John stayed. {family}'s hat."
+    assert got[2].text.startswith("Smith is not introduced") and [got[i].n_entities for i in (1, 2, 3, 4)] == [4, 1, 3, 2]
+    assert "Klein" not in got[3].text.replace("Kleinigkeit", "") and "Kleinigkeit" in got[3].text
+    assert "Белова" not in got[4].text
+
+
+def test_surrogates_of_nearly_full_formats(spark):
+    # Nine in ten of all addresses of this form, made up for the test.
+    entities = [(f"{a}@{b}.de", None) for a in range(10) for b in range(9)] + [("10.0.0.1", None)]
+    got = surrogates.surrogate_table(spark.createDataFrame(entities, "entity string, address string"), "key").collect()
+    made = {r.surrogate for r in got}
+    assert len(made) == len(got) == len(entities) and not made & {e for e, _ in entities}
+    assert all(re.fullmatch(surrogates.EMAIL, r.surrogate) for r in got if "@" in r.entity)
+
+
 def test_whole_secrets_are_replaced(spark):
     # These secrets are made up for the test.
     secrets = ["eyJhbGciOiJI.eyJzdWIiOiIxMjM0.SflKxwRJSMeKKF2QT4", "q7Rt" * 40, "p@ss.word!Xy99/Zw+Kd", "пароль-Очень-Длинный"]
