@@ -1,8 +1,9 @@
 """Repeated runs of lines, deleted after their first occurrence.
 
-Two lines in a row make a passage, and so does one long line. Every passage is joined with its
-first occurrence, in order of document and line, and the lines of later ones are deleted. A longer
-run consists of such passages, so it goes as a whole. Each passage meets one row only, so a line
+Lines in a row make a passage if there are two of them or more with ten words in all, and so does
+one long line. Every passage is joined with its first occurrence, in order of document and line, and
+the lines of later ones are deleted. A longer run consists of such passages, so it goes as a whole.
+Runs of fewer words, such as closing brackets, stay. Each passage meets one row only, so a line
 that is everywhere costs no more than others. All steps are built-in expressions.
 """
 
@@ -15,34 +16,56 @@ from edgeloom.storage import new_work_dir, write_table
 
 #: Words that make one line a passage.
 LONG_LINE = 50
+#: Words that a shorter run needs to be a passage.
+SHORTEST = 10
 
 
 def _lines(text: Column) -> Column:
-    """Lines that aren't blank: their number in the text, a hash, and whether they are long."""
+    """Lines that aren't blank: their number in the text, a hash, and their number of words."""
     lines = F.transform(F.split(F.coalesce(text, F.lit("")), "\n"), lambda x, i: F.struct(i.alias("line"), F.trim(x).alias("x")))
     return F.transform(
         F.filter(lines, lambda s: F.length(s["x"]) > 0),
         lambda s: F.struct(s["line"].alias("line"), F.xxhash64(s["x"]).alias("hash"),
-                           (F.size(F.split(s["x"], r"\s+")) >= LONG_LINE).alias("long")),
+                           F.size(F.split(s["x"], r"\s+")).alias("words")),
     )
 
 
+def _first_words(lines: Column) -> Column:
+    """The passage that the first lines make, as many as hold ``SHORTEST`` words."""
+    none = F.struct(F.lit(0).alias("words"), F.lit(0).cast("bigint").alias("passage"), F.array().cast("array<int>").alias("numbers"))
+    return F.aggregate(lines, none, lambda got, x: F.when(got["words"] >= SHORTEST, got).otherwise(F.struct(
+        (got["words"] + x["words"]).alias("words"), F.xxhash64(got["passage"], x["hash"]).alias("passage"),
+        F.concat(got["numbers"], F.array(x["line"])).alias("numbers"))))
+
+
 def _passages(docs: DataFrame) -> DataFrame:
-    """``passage, doc_id, doc, at, numbers``: every passage, its place, and the numbers of its lines."""
+    """``passage, doc_id, doc, at, until, numbers``: every passage, its place, and the numbers of its lines.
+
+    Two lines with too few words take in the lines after them, and once more those before them, so
+    that every line of a repeated run lies in a passage within the run.
+    """
     two = F.arrays_zip(F.slice("lines", 1, F.greatest(F.size("lines") - 1, F.lit(0))).alias("a"),
                        F.slice("lines", 2, F.size("lines")).alias("b"))
-    made = F.concat(
-        F.transform(two, lambda p: F.struct(F.xxhash64(p["a"]["hash"], p["b"]["hash"]).alias("passage"), p["a"]["line"].alias("at"),
-                                            F.array(p["a"]["line"], p["b"]["line"]).alias("numbers"))),
-        F.transform(F.filter("lines", lambda x: x["long"]), lambda x: F.struct(
-            x["hash"].alias("passage"), x["line"].alias("at"), F.array(x["line"]).alias("numbers"))),
-    )
-    return docs.where(F.size("lines") > 0).select("doc_id", "doc", F.inline(made))
+
+    def of_pair(p: Column, i: Column) -> Column:
+        words, begin = p["a"]["words"] + p["b"]["words"], F.greatest(i + 3 - SHORTEST, F.lit(1))
+        pair = F.struct(words.alias("words"), F.xxhash64(p["a"]["hash"], p["b"]["hash"]).alias("passage"),
+                        F.array(p["a"]["line"], p["b"]["line"]).alias("numbers"))
+        wider = F.array(_first_words(F.slice("lines", i + 1, F.lit(SHORTEST))), _first_words(F.reverse(F.slice("lines", begin, i + 3 - begin))))
+        return F.when(words >= SHORTEST, F.array(pair)).otherwise(wider)
+
+    long = F.transform(F.filter("lines", lambda x: x["words"] >= LONG_LINE), lambda x: F.struct(
+        x["words"].alias("words"), x["hash"].alias("passage"), F.array(x["line"]).alias("numbers")))
+    made = docs.where(F.size("lines") > 0).select("doc_id", "doc", F.inline(F.concat(F.flatten(F.transform(two, of_pair)), long)))
+    return made.where(F.col("words") >= SHORTEST).select(
+        "passage", "doc_id", "doc", F.array_min("numbers").alias("at"), F.array_max("numbers").alias("until"), "numbers")
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
     """``doc, removed``: numbers of the lines of each document that repeat an earlier run.
 
+    Where a run repeats itself with lines in common, those of its first occurrence stay.
+
     ``doc`` is the hash that ``line_key`` gives for a row.
     """
     work = new_work_dir(docs.sparkSession, "repeated-lines")
@@ -50,12 +73,13 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     keyed = write_table(keyed, f"{work}/lines")
     passages = write_table(_passages(keyed), f"{work}/passages")
     first = write_table(
-        passages.groupBy("passage").agg(F.min(F.struct("doc_id", "doc", "at")).alias("first"), F.count(F.lit(1)).alias("seen"))
+        passages.groupBy("passage").agg(F.min(F.struct("doc_id", "doc", "at", "until")).alias("first"), F.count(F.lit(1)).alias("seen"))
         .where("seen > 1").drop("seen"),
         f"{work}/first",
     )
     again = passages.join(first, "passage").where((F.col("doc") != F.col("first.doc")) | (F.col("at") != F.col("first.at")))
-    gone = again.select("doc", F.explode("numbers").alias("line"))
+    kept = F.when(F.col("doc") == F.col("first.doc"), F.col("first.until")).otherwise(-1)
+    gone = again.select("doc", kept.alias("kept"), F.explode("numbers").alias("line")).where("line > kept")
     return gone.groupBy("doc").agg(F.collect_set("line").alias("removed"))
 
 

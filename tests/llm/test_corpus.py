@@ -132,6 +132,18 @@ def test_repeated_runs_of_lines(spark):
     assert (got[2].text, got[4].text, got[5].text) == ("own line", "second", None)
 
 
+def test_short_lines_and_first_occurrences_stay(spark):
+    rng = random.Random(13)
+    line, short = prose(rng, 12), [prose(rng, 2) for _ in range(7)]
+    texts = ["f {\n}\n}", "g {\n}\n}", "a\na\na", "\n".join([line] * 4), "\n".join(["x y", *short, "z"]), "\n".join(["own", *short, "other"]),
+             "\n".join([prose(rng, 20), "", *short[:2]]), "\n".join(["q", prose(rng, 9), *short[3:5], "r"])]
+    texts += [texts[6] + "\nlast", "\n".join(["new", *short[:4]])]
+    rows = [(i, text, "", "") for i, text in enumerate(texts)]
+    got = {r.doc_id: r.text for r in repeated_lines.drop_repeated_lines(spark.createDataFrame(rows, DOCS)).collect()}
+    want = dict(enumerate(texts)) | {3: f"{line}\n{line}", 5: "own\nother", 8: "\nlast"}
+    assert got == want
+
+
 def test_every_repeated_pair_of_lines_goes(spark):
     rng = random.Random(12)
     pairs = [[prose(rng, n), prose(rng, n)] for n in [30] * 40 + [6] * 40]
