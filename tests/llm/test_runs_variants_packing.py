@@ -12,7 +12,7 @@ from tokenizers import Tokenizer
 
 from edgeloom.llm.periodic_runs import find_periodic_runs, strongest_run, word_runs
 from edgeloom.llm.retrieval_packing import pack_documents, pack_shard
-from edgeloom.llm.spelling_variants import spelling_variants
+from edgeloom.llm.spelling_variants import near_pairs, spelling_variants
 from edgeloom.llm.word_tokens import WordTokens
 
 ODD = [(1, None, "x", 1.0), (2, "", "x", 1.0), (3, " \n ", "x", 1.0), (3, " \n ", "x", 1.0), (None, "no id here", None, None)]
@@ -103,6 +103,13 @@ def test_spelling_variants(spark):
         assert tuple(got[w]) == (w, form.get(w), root, n, count[w], words.get(form.get(w)))
 
 
+def test_near_words_meet_without_passing_through_the_driver(spark):
+    words = spark.createDataFrame([("house", 9), ("houses", 4), ("mouse", 3)], "word string, n bigint")
+    pairs = near_pairs(words)
+    assert {(r.a, r.b) for r in pairs.collect()} == {("house", "houses"), ("house", "mouse")}
+    assert "Broadcast" not in pairs._jdf.queryExecution().executedPlan().toString()
+
+
 def test_no_rows(spark):
     none = spark.createDataFrame([], DOCS)
     assert find_periodic_runs(none).isEmpty() and spelling_variants(none).isEmpty()
