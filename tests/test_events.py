@@ -4,7 +4,12 @@ from __future__ import annotations
 
 import datetime as dt
 
+from conftest import edges_df
+
 from edgeloom.operators import events as ev
+from edgeloom.streaming.common import EVENT_SCHEMA, run_to_end
+from edgeloom.streaming.event_ingest import event_stream
+from edgeloom.streaming.live_degrees import live_degree_table, start_live_degrees
 
 T0 = dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)
 
@@ -97,3 +102,16 @@ def test_daily_and_late(spark):
     assert (late.events, late.late_events, late.max_delay_seconds) == (7, 1, 3 * 86400)
     lags = {r.client: r.num_events for r in ev.lag_quantiles(events).collect()}
     assert lags == {"web": 4, "ios": 1, "unknown": 1, "import": 1}
+
+
+def test_live_degrees_keep_one_state_per_pair(spark, scratch_dir):
+    # These events are made up for the test: one comes twice, one late, and one has no use.
+    at = lambda minute: dt.datetime(2026, 3, 1, 0, minute, tzinfo=dt.timezone.utc)
+    rows = [(1, 1, 2, " Follow", at(5), at(5), None), (1, 1, 2, " Follow", at(5), at(5), None), (2, 1, 2, "unfollow", at(4), at(9), None),
+            (3, 5, 6, "unfollow", at(1), at(1), None), (4, 5, 7, "block", at(1), at(1), None)]
+    spark.createDataFrame(rows, EVENT_SCHEMA).write.parquet(f"{scratch_dir}/landing")
+    known = edges_df(spark, [(5, 6), (8, 6)])
+    query = start_live_degrees(event_stream(spark, f"{scratch_dir}/landing"), known, f"{scratch_dir}/out", f"{scratch_dir}/state")
+    run_to_end(query)
+    assert {tuple(r) for r in live_degree_table(spark, known, f"{scratch_dir}/out").collect()} == {(1, 0, 1), (2, 1, 0), (6, 1, 0), (8, 0, 1)}
+    assert {s["operatorName"] for p in query.recentProgress for s in p["stateOperators"]} == {"stateStoreSave"}
