@@ -1,6 +1,7 @@
 """GEXF 1.2 documents of an edge table, built as an ordered table of lines.
 
-Every node and edge line is formatted by Spark where its data lives; the document order is a
+Every node and edge line is formatted by Spark where its data lives, edge lines only once they have
+their place, so that ids are sorted and not text. The document order is a
 sort key ``(section, key...)`` and line numbers come from distributed positions, so neither
 the graph nor the document passes through the driver. Written with ``orderBy`` the part files
 concatenate, in name order, into the document.
@@ -35,13 +36,8 @@ EDGE_LINE = '      <edge source="%d" target="%d" />'
 _KEYS = "section int, k_text string, k1 bigint, k2 bigint, line string"
 
 
-def gexf_lines(edges: DataFrame, with_nodes: bool = True, swap_degrees: bool = False,
-               work_dir: str | None = None) -> DataFrame:
-    """``line_no, line`` of the document for ``edges`` (``src, dst``, repeats kept).
-
-    ``swap_degrees`` writes the follower count as ``out_edges`` and the following count as
-    ``in_edges``, for viewers set up for older exports that had them the other way round.
-    """
+def _placed(edges: DataFrame, with_nodes: bool, swap_degrees: bool, work_dir: str | None) -> DataFrame:
+    """``line_no, k1, k2, line`` of the document; edge lines have no text yet."""
     spark = edges.sparkSession
     fixed = (
         [(0, "", i, 0, t) for i, t in enumerate(GEXF_HEAD)]
@@ -65,12 +61,34 @@ def gexf_lines(edges: DataFrame, with_nodes: bool = True, swap_degrees: bool = F
         F.lit("").alias("k_text"),
         F.col("src").alias("k1"),
         F.col("dst").alias("k2"),
-        F.format_string(EDGE_LINE, "src", "dst").alias("line"),
+        F.lit(None).cast("string").alias("line"),
     )
     parts = parts.unionByName(edge_rows)
     order = [F.col("section"), F.col("k_text"), F.col("k1"), F.col("k2")]
     placed = with_positions(parts, order, work_dir=work_dir or new_work_dir(spark, "gexf"))
-    return placed.select((F.col("position") + 1).alias("line_no"), "line")
+    return placed.select((F.col("position") + 1).alias("line_no"), "k1", "k2", "line")
+
+
+def _with_text(placed: DataFrame) -> DataFrame:
+    return placed.select("line_no", F.coalesce("line", F.format_string(EDGE_LINE, "k1", "k2")).alias("line"))
+
+
+def gexf_lines(edges: DataFrame, with_nodes: bool = True, swap_degrees: bool = False,
+               work_dir: str | None = None) -> DataFrame:
+    """``line_no, line`` of the document for ``edges`` (``src, dst``, repeats kept).
+
+    ``swap_degrees`` writes the follower count as ``out_edges`` and the following count as
+    ``in_edges``, for viewers set up for older exports that had them the other way round.
+    """
+    return _with_text(_placed(edges, with_nodes, swap_degrees, work_dir))
+
+
+def export_gexf(edges: DataFrame, path: str, with_nodes: bool = True, swap_degrees: bool = False,
+                work_dir: str | None = None) -> DataFrame:
+    """Write the document as text in line order, and return it as :func:`gexf_lines` does."""
+    placed = _placed(edges, with_nodes, swap_degrees, work_dir)
+    _with_text(placed.orderBy("line_no")).select("line").write.mode("overwrite").text(path)
+    return _with_text(placed)
 
 
 def write_gexf(lines: DataFrame, path: str) -> None:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from edgeloom.operators.gexf import gexf_lines, write_gexf
+from edgeloom.operators.gexf import export_gexf
 from edgeloom.operators.shaping import edges_of, ids_at_most
 from edgeloom.sources.tables import follows
 from edgeloom.storage import new_work_dir
@@ -48,14 +48,10 @@ def gexf_export_job(spark: SparkSession, root: str, out_dir: str | None = None,
     """The document for the follows among ids up to 10000, written to ``out_dir/gexf``."""
     out_dir = out_dir or new_work_dir(spark, "gexf-export")
     edges = ids_at_most(edges_of(follows(spark, root)), EXPORT_BOUND)
-    lines = gexf_lines(edges, with_nodes=True, swap_degrees=swap_degrees, work_dir=f"{out_dir}/work")
-    write_gexf(lines, f"{out_dir}/gexf")
-    return lines
+    return export_gexf(edges, f"{out_dir}/gexf", swap_degrees=swap_degrees, work_dir=f"{out_dir}/work")
 
 
 def gexf_edges_only(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """The document of all follows with an empty node block, written to ``out_dir/gexf``."""
     out_dir = out_dir or new_work_dir(spark, "gexf-edges")
-    lines = gexf_lines(edges_of(follows(spark, root)), with_nodes=False, work_dir=f"{out_dir}/work")
-    write_gexf(lines, f"{out_dir}/gexf")
-    return lines
+    return export_gexf(edges_of(follows(spark, root)), f"{out_dir}/gexf", with_nodes=False, work_dir=f"{out_dir}/work")

@@ -11,7 +11,7 @@ from test_graph_cases import TOY
 
 from edgeloom.operators import degrees as deg
 from edgeloom.operators import sketches
-from edgeloom.operators.gexf import gexf_lines, write_gexf
+from edgeloom.operators.gexf import export_gexf, gexf_lines, write_gexf
 from edgeloom.operators.ordering import with_positions
 
 SINGLE_EDGE_DOC = [
@@ -117,3 +117,12 @@ def test_hop_plot_estimate_close_to_exact(spark):
     for d in range(1, 5):
         exact = sum(1 for v in model.values() if v <= d)
         assert abs(plot[d] - exact) <= 0.1 * exact
+
+
+def test_gexf_sorts_edges_without_their_text(spark, scratch_dir):
+    lines = gexf_lines(edges_df(spark, [(2, 1), (10, 3), (2, 1)]), with_nodes=False, work_dir=scratch_dir)
+    text = [r.line for r in lines.orderBy("line_no").collect()]
+    assert text[6:9] == ['      <edge source="2" target="1" />'] * 2 + ['      <edge source="10" target="3" />']
+    assert spark.read.parquet(f"{scratch_dir}/tagged").where("section = 3 AND line IS NOT NULL").isEmpty()
+    export_gexf(edges_df(spark, [(2, 1), (10, 3), (2, 1)]), f"{scratch_dir}/gexf", with_nodes=False, work_dir=scratch_dir)
+    assert [r.value for r in spark.read.text(f"{scratch_dir}/gexf").collect()] == text
