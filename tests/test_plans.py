@@ -7,6 +7,7 @@ import io
 
 from edgeloom.operators import degrees as deg
 from edgeloom.operators import events as ev
+from edgeloom import storage
 from edgeloom.operators import shaping
 from edgeloom.plans.cycle_jobs import bounded_edges, edges_by_bound
 from edgeloom.sources import edge_text
@@ -56,3 +57,14 @@ def test_no_python_in_hot_paths(spark, data_root):
         assert all("*(" in plan_of(df.select("*"), "simple") for df in frames)
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
+
+
+def test_parts_grow_with_the_rows(spark, monkeypatch):
+    monkeypatch.setattr(storage, "ROWS_PER_PART", 10)
+    parts = lambda: int(spark.conf.get("spark.sql.shuffle.partitions"))
+    before = parts()
+    with storage.small_tasks(spark.range(95), spark.range(20)):
+        assert parts() == 12
+        with storage.small_tasks(spark.range(5)):
+            assert parts() == 12
+    assert parts() == before
