@@ -19,7 +19,7 @@ from edgeloom.operators.shaping import edges_of, ids_below, simple_edges
 from edgeloom.operators.sketches import approx_hop_plot as hop_plot_estimate
 from edgeloom.sinks.text import write_distances, write_scalar
 from edgeloom.sources.tables import follow_events, follows
-from edgeloom.storage import new_work_dir
+from edgeloom.storage import new_work_dir, small_tasks, write_table
 
 PATH_BOUND = 10_000
 HOUSE_ACCOUNT = 3
@@ -146,7 +146,9 @@ def betweenness_centrality(spark: SparkSession, root: str) -> DataFrame:
 def weak_component_sizes(spark: SparkSession, root: str) -> DataFrame:
     """Size of each weakly connected group of the whole graph and its share of accounts."""
     comps = connected_components(edges_of(follows(spark, root)))
-    sizes = comps.groupBy("component").agg(F.count(F.lit(1)).cast("bigint").alias("num_accounts"))
+    with small_tasks(comps):
+        sizes = comps.groupBy("component").agg(F.count(F.lit(1)).cast("bigint").alias("num_accounts"))
+        sizes = write_table(sizes, f"{new_work_dir(spark, 'component-sizes')}/sizes")
     total = sizes.agg(F.sum("num_accounts").alias("_n"), F.lit(1).alias("_k"))
     return sizes.withColumn("_k", F.lit(1)).join(F.broadcast(total), "_k").select(
         "component", "num_accounts", (F.col("num_accounts") / F.col("_n")).alias("share")
