@@ -163,3 +163,12 @@ def test_salted_hot_sources_change_nothing(spark):
         (k, a) for k, ids in closing.items() for a in ids
     }
     assert {(r.src, r.dst) for r in walker.endpoints(3).collect()} == walks[3]
+
+
+def test_two_links_between_any_ids(spark):
+    e = edges_df(spark, [(-5, 2**40), (2**40, 7), (7, -5), (7, 2**31), (-5, 7), (2**31, -(2**63))])
+    got = {tuple(r) for r in paths.within_two_hops(e).collect()}
+    assert got == {
+        (-5, 2**40, 1), (2**40, 7, 1), (7, -5, 1), (7, 2**31, 1), (-5, 7, 1), (2**31, -(2**63), 1),
+        (2**40, -5, 2), (2**40, 2**31, 2), (7, 2**40, 2), (7, -(2**63), 2), (-5, 2**31, 2),
+    }

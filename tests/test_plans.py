@@ -8,7 +8,7 @@ import io
 from edgeloom.operators import degrees as deg
 from edgeloom.operators import events as ev
 from edgeloom import storage
-from edgeloom.operators import shaping
+from edgeloom.operators import paths, shaping, suggestions
 from edgeloom.plans.cycle_jobs import bounded_edges, edges_by_bound
 from edgeloom.sources import edge_text
 from edgeloom.sources.tables import edge_lines, follow_events, follows
@@ -68,3 +68,10 @@ def test_parts_grow_with_the_rows(spark, monkeypatch):
         with storage.small_tasks(spark.range(5)):
             assert parts() == 12
     assert parts() == before
+
+
+def test_paths_are_opened_where_they_are_counted(spark):
+    e = spark.createDataFrame([(1, 2), (2, 3)], "src bigint, dst bigint")
+    for found in (paths.within_two_hops(e), paths.two_hop_reach_counts(e), suggestions.similar_accounts(e)):
+        plan = plan_of(found, "simple")
+        assert plan.index("Generate explode") < plan.index("Exchange")  # from the last step to the first
