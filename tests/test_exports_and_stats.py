@@ -126,3 +126,12 @@ def test_gexf_sorts_edges_without_their_text(spark, scratch_dir):
     assert spark.read.parquet(f"{scratch_dir}/tagged").where("section = 3 AND line IS NOT NULL").isEmpty()
     export_gexf(edges_df(spark, [(2, 1), (10, 3), (2, 1)]), f"{scratch_dir}/gexf", with_nodes=False, work_dir=scratch_dir)
     assert [r.value for r in spark.read.text(f"{scratch_dir}/gexf").collect()] == text
+
+
+def test_heavy_hitters_stay_few_in_long_partitions(monkeypatch):
+    monkeypatch.setattr(sketches, "COUNTED_ROWS", 100)
+    keys = [7 if i % 5 == 0 else 1000 + i for i in range(5000)]
+    batches = (pd.DataFrame({"key": keys[i : i + 50]}) for i in range(0, 5000, 50))
+    (found,) = sketches._misra_gries(20)(batches)
+    counts = dict(zip(found["key"][:-1], found["count"][:-1]))
+    assert len(counts) <= 20 and 1000 - 5000 / 21 <= counts[7] <= 1000 and found["total"].sum() == 5000
