@@ -67,6 +67,25 @@ def test_profiles_match_bfs(spark, seed):
     assert (diam.src, diam.dst, diam.distance) == (*want, top)
 
 
+def test_diameter_needs_few_searches(spark, monkeypatch):
+    # Three loops meet in account 0, and two accounts follow each other apart from them.
+    edges = [(-70, 900), (900, -70)]
+    for loop in ([300, 7], [12, 400, 1], [65, -3], [90, 5, 130]):
+        edges += zip([0, *loop], [*loop, 0])
+    model, starts, search = bfs_all(edges), [], paths.hop_search
+
+    def counted(e, *args, sources=None):
+        starts.append((sources or e.select("src").distinct()).count())
+        return search(e, *args, sources=sources)
+
+    monkeypatch.setattr(paths, "FIRST_STARTS", 2)
+    monkeypatch.setattr(paths, "hop_search", counted)
+    top = max(model.values())
+    got = [tuple(r) for r in paths.diameter(edges_df(spark, edges), weight=3).collect()]
+    assert got == [(*min(pair for pair, d in model.items() if d == top), 3 * top)]
+    assert sum(starts) < len({s for s, _ in edges})
+
+
 @pytest.mark.parametrize("seed", SEEDS)
 def test_two_hops_and_single_source(spark, seed):
     edges = random_graph(seed)
